@@ -64,13 +64,15 @@ def ordinals(
     parts = list(partition_cols)
     r = with_range_bucket(df, range_col, n_ranges, bounds_from=bounds_from)
     in_range = Window.partitionBy(*parts, "_range").orderBy(*order_cols)
-    r = r.withColumn("_pos", F.row_number().over(in_range) - F.lit(1))
+    r = r.withColumn("_pos_in_range", F.row_number().over(in_range) - F.lit(1))
     sizes = r.groupBy(*parts, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*parts, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     # one row per range: bounded by the number of ranges, not by the data
     out_df = r.join(F.broadcast(offsets), [*parts, "_range"], "inner")
-    return out_df.withColumn(out, (F.col("_off") + F.col("_pos")).cast("long")).drop("_range", "_pos", "_off")
+    return out_df.withColumn(out, (F.col("_off") + F.col("_pos_in_range")).cast("long")).drop(
+        "_range", "_pos_in_range", "_off"
+    )
 
 
 def previous_in_order(

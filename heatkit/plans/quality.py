@@ -204,3 +204,81 @@ def _null_key_counts(raw: dict[str, DataFrame]) -> DataFrame:
         )
         out = row if out is None else out.unionByName(row)
     return out.where(F.col("n_rows") > 0)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes what its job returns, over the tables registered as views under
+# their own names; tests compare the job with it.
+
+CHECK_DISJOINT_SPINES_SQL = """
+SELECT DISTINCT t.NPLV FROM heat_target t JOIN heat_submission s ON s.NPLV = t.NPLV
+"""
+
+CHECK_SERIES_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, coalesce(a.NPLV, b.NPLV) AS NPLV,
+  CASE WHEN b.NPLV IS NULL THEN 'not_in_spine' ELSE 'missing' END AS problem
+FROM (SELECT DISTINCT NPLV FROM {t} WHERE NPLV IS NOT NULL) a
+FULL JOIN (SELECT DISTINCT NPLV FROM (SELECT NPLV FROM heat_target UNION ALL SELECT NPLV FROM heat_submission)) b
+  ON a.NPLV = b.NPLV
+WHERE a.NPLV IS NULL OR b.NPLV IS NULL"""
+    for t in SERIES_TABLES
+)
+
+CHECK_SCRAP_VOCABULARY_SQL = """
+SELECT VDL, count(*) AS n_rows FROM lom
+WHERE NPLV IN (SELECT NPLV FROM heat_submission)
+  AND VDL NOT IN (SELECT VDL FROM lom WHERE NPLV IN (SELECT NPLV FROM heat_target))
+GROUP BY VDL
+"""
+
+_TS = "strftime(%s, '%%Y-%%m-%%d %%H:%%M:%%S.%%f')"
+CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, {text} AS key_text, count(*) AS n_rows FROM ({src}) GROUP BY {keys} HAVING count(*) > 1"
+    for name, src, keys, text in [
+        ("heat_target", "SELECT NPLV FROM heat_target", "NPLV", "NPLV::VARCHAR"),
+        ("heat_submission", "SELECT NPLV FROM heat_submission", "NPLV", "NPLV::VARCHAR"),
+        ("chugun", "SELECT NPLV FROM chugun", "NPLV", "NPLV::VARCHAR"),
+        ("plavki", "SELECT NPLV FROM plavki", "NPLV", "NPLV::VARCHAR"),
+        (
+            "lom_train",
+            "SELECT NPLV, VDL FROM lom WHERE NPLV IN (SELECT NPLV FROM heat_target)",
+            "NPLV, VDL",
+            "NPLV::VARCHAR || '|' || VDL::VARCHAR",
+        ),
+        (
+            "blow",
+            "SELECT NPLV FROM chronom WHERE NOP = 'Продувка' AND VR_NACH >= TIMESTAMP '2021-01-01' AND VR_NACH < TIMESTAMP '2022-01-01'",
+            "NPLV",
+            "NPLV::VARCHAR",
+        ),
+        ("produv", "SELECT NPLV, SEC FROM produv", "NPLV, SEC", "NPLV::VARCHAR || '|' || " + _TS % "SEC"),
+    ]
+)
+
+UNSEEN_TEST_CATEGORIES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{kind}' AS kind, value, count(*) AS n_rows FROM (
+  SELECT {col}::VARCHAR AS value FROM ({src}) WHERE NPLV IN (SELECT NPLV FROM heat_submission) AND {col} IS NOT NULL
+) WHERE value NOT IN (
+  SELECT {col}::VARCHAR FROM ({src}) WHERE NPLV IN (SELECT NPLV FROM heat_target) AND {col} IS NOT NULL
+) GROUP BY value"""
+    for kind, src, col in [
+        ("NOP", "SELECT * FROM chronom WHERE VR_NACH >= TIMESTAMP '2021-01-01' AND VR_NACH < TIMESTAMP '2022-01-01'", "NOP"),
+        ("plavka_NMZ", "SELECT * FROM plavki", "plavka_NMZ"),
+        ("VDL", "SELECT * FROM lom", "VDL"),
+        ("VDSYP", "SELECT * FROM sip", "VDSYP"),
+    ]
+)
+
+HEAT_ORDER_ORDINALS_SQL = """
+SELECT NPLV, split, (row_number() OVER (ORDER BY r, NPLV) - 1)::BIGINT AS ordinal FROM (
+  SELECT NPLV, 'train' AS split, 0 AS r FROM heat_target UNION ALL SELECT NPLV, 'test', 1 FROM heat_submission
+)
+"""
+
+ORDERED_HOLDOUT_SPLIT_SQL = """
+SELECT target, NPLV, CASE WHEN rn < floor(0.8 * n) THEN 'fit' ELSE 'holdout' END AS split FROM (
+  SELECT target, NPLV, row_number() OVER (PARTITION BY target ORDER BY NPLV) - 1 AS rn, count(*) OVER (PARTITION BY target) AS n
+  FROM (SELECT 'TST' AS target, NPLV FROM heat_target WHERE TST IS NOT NULL
+        UNION ALL SELECT 'C', NPLV FROM heat_target WHERE C IS NOT NULL)
+)
+"""

@@ -56,3 +56,28 @@ SEED = 42
 
 # inputs that the model treats as categories
 CATEGORICAL_FEATURES = ["plavka_NAPR_ZAD", "plavka_TIPE_FUR", "plavka_TIPE_GOL"]
+
+# named model inputs, in order; per-code scrap and additive weights and shares, and the
+# operation-count columns, follow them (one per fitted code)
+MODEL_FEATURES = [
+    "VDL_SUM", "VDSYP_SUM",
+    "NPLV_SUM_RAS", "NPLV_MEDIAN_RAS", "NPLV_MEAN_RAS", "NPLV_STD_RAS", "NPLV_MIN_RAS", "NPLV_MAX_RAS",
+    "NPLV_SUM_POL", "NPLV_MEDIAN_POL", "NPLV_MEAN_POL", "NPLV_STD_POL", "NPLV_MIN_POL", "NPLV_MAX_POL",
+    "NPLV_SUM_RAS_MUL_POL", "NPLV_MEDIAN_RAS_MUL_POL", "NPLV_MEAN_RAS_MUL_POL", "NPLV_STD_RAS_MUL_POL",
+    "NPLV_MIN_RAS_MUL_POL", "NPLV_MAX_RAS_MUL_POL",
+    "NPLV_SUM_RAS_REL_POL", "NPLV_MEDIAN_RAS_REL_POL", "NPLV_MEAN_RAS_REL_POL", "NPLV_STD_RAS_REL_POL",
+    "NPLV_MIN_RAS_REL_POL", "NPLV_MAX_RAS_REL_POL",
+    "NPLV_total_seconds", "NPLV_TIME_SINCE_LAST",
+    "plavka_NAPR_ZAD", "plavka_TIPE_FUR", "plavka_TIPE_GOL", "plavka_ST_FURM", "plavka_ST_GOL", "plavka_NMZ",
+    "SI", "MN", "S", "P", "CR", "NI", "CU", "V", "TI", "CHUGUN_SINCE_ZAME_SECONDS", "T",
+    "VES_CHUGUN_REL_LOM", "VES_CHUGUN_REL_SIP", "T_CHUGUN_REL_GAS", "T_GAS_DELTA_SINCE_ZAMER",
+    "T_last_gas", "V_last_gas", "O2_last_gas", "N2_last_gas", "H2_last_gas", "CO2_last_gas", "CO_last_gas",
+    "AR_last_gas",
+    "O2_mean_gas", "N2_mean_gas", "H2_mean_gas", "CO2_mean_gas", "CO_mean_gas", "AR_mean_gas",
+    "T_furmy_1_mean_gas", "T_furmy_2_mean_gas", "O2_pressure_mean_gas",
+    "V_sum_gas", "T_rel_last_gas", "T_mean_gas", "T_rel_mean_gas", "V_mean_gas",
+    "O2_V_SUM_PRODUVKA", "N2_V_SUM_PRODUVKA", "H2_V_SUM_PRODUVKA", "CO2_V_SUM_PRODUVKA", "CO_V_SUM_PRODUVKA",
+    "AR_V_SUM_PRODUVKA",
+    "MAIN_FURMA",
+    "PLAVKI_O2", "TIME_FROM_PLAVKI_TO_PRODUV", "TIME_FROM_START_TO_PRODUV", "OPERATIONS_COUNT_TO_PRODUV",
+]
