@@ -3,7 +3,7 @@ pre-blow statistics, operation counts up to the blow, and heats without a blow."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatkit.functions.scalars import in_calendar_year, seconds_between
@@ -32,11 +32,16 @@ PRE_BLOW_COLUMNS = [
 # ---------------------------------------------------------------- builders on DataFrames
 
 
+def blow_anchor(log: DataFrame) -> DataFrame:
+    """Per heat with a blow row: ``_anchor``, its earliest blow start."""
+    return log.where(F.col("NOP") == F.lit(steel.BLOW)).groupBy(KEY).agg(F.min("VR_NACH").alias("_anchor"))
+
+
 def with_anchor(log: DataFrame) -> DataFrame:
-    """Adds ``_anchor``, the heat's earliest blow start, as a window over the heat; the
-    aggregation that follows on the same key reuses its partitioning."""
-    blow_start = F.when(F.col("NOP") == F.lit(steel.BLOW), F.col("VR_NACH"))
-    return log.withColumn("_anchor", F.min(blow_start).over(Window.partitionBy(KEY)))
+    """Adds ``_anchor``, the heat's earliest blow start (null without a blow). The anchor is
+    aggregated to one row per heat and joined back, so a heat holding a large share of the log
+    is split by the join's skew handling instead of being buffered whole by a window."""
+    return log.join(blow_anchor(log), KEY, "left")
 
 
 def pre_blow_block(log: DataFrame) -> DataFrame:

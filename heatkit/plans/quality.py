@@ -282,3 +282,7 @@ SELECT target, NPLV, CASE WHEN rn < floor(0.8 * n) THEN 'fit' ELSE 'holdout' END
         UNION ALL SELECT 'C', NPLV FROM heat_target WHERE C IS NOT NULL)
 )
 """
+
+LOAD_HEAT_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_in, count(DISTINCT NPLV) AS heats FROM {t}" for t in TABLES
+)

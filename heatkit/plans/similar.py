@@ -107,20 +107,6 @@ def neighbour_baseline_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     return hit_rate_of(pairs, "TST_SIMILAR", "C_SIMILAR")
 
 
-def similar_heat_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Per spine heat after the warm-up: median labels of the ten nearest earlier train heats
-    over the full model feature row (the heat number included)."""
-    from heatkit.plans.features import feature_table_of, model_feature_names
-    from heatkit.session import ensure_checkpoint_dir
-
-    src = HeatSources(spark, root)
-    table, vocab = feature_table_of(src)
-    ensure_checkpoint_dir(spark)
-    table = table.checkpoint(eager=True)
-    cols = model_feature_names(vocab) + [KEY]
-    return similar_labels(src, top_neighbours(neighbour_rows(src, table, cols), cols))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each statement computes what its job returns, over the tables registered as views under
 # their own names; tests compare the job with it. Distances are rounded before ranking, as the
