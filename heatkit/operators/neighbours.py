@@ -55,12 +55,13 @@ def prior_neighbours(
     lookback: int | None = None,
     block_size: int = 256,
     tie_digits: int = 12,
+    query_keys: DataFrame | None = None,
 ) -> DataFrame:
     """For each row with ``ordinal >= warm_up``: its ``k`` nearest candidates among those with a
     smaller ordinal (the ``lookback`` latest only, if given). Returns ``key``, ``rank`` (1..k),
     ``neighbour_<key>``, ``distance`` and the candidate's ``carry`` columns as
     ``neighbour_<col>``. Distances equal to ``tie_digits`` decimals count as ties and go to the
-    smaller candidate ordinal."""
+    smaller candidate ordinal. ``query_keys`` (one column ``key``) limits the queries."""
     b = int(block_size)
     counts = rows.agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col(is_candidate), 1)).alias("n_c")
@@ -73,6 +74,8 @@ def prior_neighbours(
     q = rows.where(F.col(ordinal) >= warm_up).select(
         F.col(key).alias("q_key"), F.col(ordinal).alias("q_ord"), *[F.col(f"`{f}`").alias(f"q_{f}") for f in features]
     )
+    if query_keys is not None:
+        q = q.join(query_keys.select(F.col(key).alias("q_key")), "q_key", "left_semi")
     hi = F.least(F.col("q_ord"), F.lit(n_c)) - 1
     lo = F.lit(0) if lookback is None else F.greatest(hi - F.lit(int(lookback)) + 1, F.lit(0))
     q = q.withColumn("_hi", hi).withColumn("_lo", lo).where(F.col("_hi") >= F.col("_lo"))
@@ -110,6 +113,10 @@ def prior_neighbours(
         relative_distance(features).alias("distance"),
         *[F.col(f"carry_{x}") for x in carry],
     )
+    return _top_k(scored, key, carry, k, tie_digits)
+
+
+def _top_k(scored: DataFrame, key: str, carry: Sequence[str], k: int, tie_digits: int) -> DataFrame:
     w = Window.partitionBy("q_key").orderBy(F.round("distance", tie_digits), F.col("c_ord"))
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select(
@@ -139,3 +146,99 @@ def median_of_neighbours(neighbours: DataFrame, key: str, labels: Sequence[str],
         col = F.col(f"neighbour_{y}")
         aggs.append(F.when(F.count(col) == F.count(F.lit(1)), F.median(col)).alias(f"{y}{suffix}"))
     return neighbours.groupBy(key).agg(*aggs)
+
+
+def _signed_log(c: Column) -> Column:
+    return F.signum(c) * F.log1p(F.abs(c))
+
+
+def approx_prior_neighbours(
+    rows: DataFrame,
+    key: str,
+    ordinal: str,
+    is_candidate: str,
+    features: Sequence[str],
+    carry: Sequence[str] = (),
+    k: int = 10,
+    warm_up: int = 0,
+    n_projections: int = 4,
+    bucket_size: int = 128,
+    seed: int = 7,
+    tie_digits: int = 12,
+) -> DataFrame:
+    """Approximate ``prior_neighbours``: the same output, distance and rules, but each query
+    scores only candidates that lie close to it along a few random projections.
+
+    Features are mapped to a signed log scale (the distance is relative, so ratios matter, not
+    differences) and standardised; nulls sit at the mean. Each projection is cut at approximate
+    quantiles into ranges of about ``bucket_size`` heats, and a query meets the candidates of its
+    own and the two adjacent ranges through an equi-join on (projection, range). Work is linear in
+    the number of heats: at most ``3 * bucket_size * n_projections`` candidates per query. A query
+    that gathers fewer than ``k`` earlier candidates this way, while at least ``k`` exist, is
+    answered by the exact blocked search instead, so no query is left short. Only the feature
+    means and deviations and the range boundaries, both bounded by the number of features and
+    ranges, reach the driver."""
+    import numpy as np
+
+    from heatkit.operators.ordering import with_range_bucket
+
+    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col(is_candidate), 1)).alias("n_c")).collect()[0]
+    n, n_c = int(counts["n"]), int(counts["n_c"])
+    if n == 0 or n_c == 0:
+        return _empty(rows, key, carry)
+    logs = [_signed_log(F.col(f"`{f}`").cast("double")) for f in features]
+    moments = rows.agg(
+        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(logs)],
+        *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(logs)],
+    ).collect()[0]
+    zs = []
+    for i, x in enumerate(logs):
+        m = float(moments[f"m{i}"] or 0.0)
+        sd = float(moments[f"s{i}"] or 0.0) or 1.0
+        zs.append(F.coalesce((x - F.lit(m)) / F.lit(sd), F.lit(0.0)))
+    weights = np.random.default_rng(seed).normal(size=(n_projections, len(features)))
+    base = rows.select(
+        F.col(key).alias("_key"),
+        F.col(ordinal).alias("_ord"),
+        F.col(is_candidate).alias("_cand"),
+        *[F.col(f"`{f}`").alias(f"_f{i}") for i, f in enumerate(features)],
+        *[F.col(f"`{x}`").alias(f"carry_{x}") for x in carry],
+        *[sum((F.lit(float(w)) * z for w, z in zip(weights[p], zs)), F.lit(0.0)).alias(f"_p{p}") for p in range(n_projections)],
+    )
+    n_ranges = max(1, -(-n // int(bucket_size)))
+    cells = None
+    for p in range(n_projections):
+        b = with_range_bucket(base.select("_key", f"_p{p}"), f"_p{p}", n_ranges, out="_cell")
+        b = b.select("_key", F.lit(p).alias("_proj"), "_cell")
+        cells = b if cells is None else cells.unionByName(b)
+    cells = cells.join(base.select("_key", "_ord", "_cand"), "_key", "inner")
+
+    q = cells.where(F.col("_ord") >= warm_up).select(F.col("_key").alias("q_key"), F.col("_ord").alias("q_ord"), "_proj", "_cell")
+    c = cells.where(F.col("_cand")).select(
+        F.col("_key").alias("c_key"),
+        F.col("_ord").alias("c_ord"),
+        "_proj",
+        F.explode(F.array(F.col("_cell") - 1, F.col("_cell"), F.col("_cell") + 1)).alias("_cell"),
+    )
+    pairs = q.join(c, ["_proj", "_cell"], "inner").where(F.col("c_ord") < F.col("q_ord")).select("q_key", "c_key", "c_ord").distinct()
+    qf = base.select(F.col("_key").alias("q_key"), *[F.col(f"_f{i}").alias(f"q_f{i}") for i in range(len(features))])
+    cf = base.select(
+        F.col("_key").alias("c_key"),
+        *[F.col(f"_f{i}").alias(f"c_f{i}") for i in range(len(features))],
+        *[F.col(f"carry_{x}") for x in carry],
+    )
+    scored = pairs.join(qf, "q_key").join(cf, "c_key").select(
+        "q_key", "c_key", "c_ord", relative_distance([f"f{i}" for i in range(len(features))]).alias("distance"),
+        *[F.col(f"carry_{x}") for x in carry],
+    )
+    approx = _top_k(scored, key, carry, k, tie_digits)
+
+    found = approx.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    queries = rows.where(F.col(ordinal) >= warm_up).select(F.col(key), F.least(F.col(ordinal), F.lit(n_c)).alias("_avail"))
+    short = queries.join(found, key, "left").where(
+        F.coalesce(F.col("_n"), F.lit(0)) < F.least(F.col("_avail"), F.lit(k))
+    ).select(key)
+    exact = prior_neighbours(
+        rows, key, ordinal, is_candidate, features, carry, k=k, warm_up=warm_up, tie_digits=tie_digits, query_keys=short
+    )
+    return approx.join(short, key, "left_anti").unionByName(exact)

@@ -65,11 +65,12 @@ def operation_vocabulary_of(log: DataFrame, train_keys: DataFrame) -> DataFrame:
     return counts.select("NOP", (F.row_number().over(w) - 1).cast("int").alias("NOP_le"), "n_rows")
 
 
-def cleaned_log(chronom: DataFrame, train_keys: DataFrame) -> DataFrame:
+def cleaned_log(chronom: DataFrame, train_keys: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
     """Dated log rows without the row label, with ``NOP_le`` from the train vocabulary
-    (-1 for names outside it)."""
+    (-1 for names outside it). ``vocab`` (``NOP``, ``NOP_le``) defaults to the vocabulary of
+    ``chronom`` itself."""
     log = dated_log(chronom).drop("row_label")
-    vocab = operation_vocabulary_of(log, train_keys).select("NOP", "NOP_le")
+    vocab = (vocab if vocab is not None else operation_vocabulary_of(log, train_keys)).select("NOP", "NOP_le")
     return log.join(vocab, "NOP", "left").select(
         KEY, "NOP", "VR_NACH", "VR_KON", "O2", F.coalesce(F.col("NOP_le"), F.lit(-1)).cast("int").alias("NOP_le")
     )

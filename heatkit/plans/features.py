@@ -18,10 +18,10 @@ from heatkit.operators.aggregates import composition_wide
 from heatkit.operators.joins import attach_blocks
 from heatkit.plans import steel
 from heatkit.plans.blow import blow_series_block, series_1hz, time_since_last_of
-from heatkit.plans.common import KEY, blow_intervals, cleaned_log, dated_log, spine
+from heatkit.plans.common import KEY, blow_intervals, cleaned_log, dated_log, operation_vocabulary_of, spine
 from heatkit.plans.gas import gas_block, gas_until_blow_end, iron_gas_block, main_lance_of, minute_temperatures
 from heatkit.plans.materials import additions_until_end, additives_by_type, mass_balance_of, scrap_by_type
-from heatkit.plans.metadata import iron_block, metadata_block
+from heatkit.plans.metadata import earliest_metadata, grade_vocabulary_of, iron_block, metadata_block
 from heatkit.plans.oplog import operation_counts_wide, pre_blow_block
 from heatkit.sources.tables import HeatSources
 
@@ -61,32 +61,53 @@ def fit_vocabularies(src: HeatSources, blow: DataFrame, coded_log: DataFrame) ->
     return Vocabularies(scrap_codes, add_codes, sorted(set(ops)))
 
 
-def feature_table_of(src: HeatSources, vocab: Vocabularies | None = None) -> tuple[DataFrame, Vocabularies]:
+def feature_table_of(
+    src: HeatSources,
+    vocab: Vocabularies | None = None,
+    restrict: DataFrame | None = None,
+    include_gap: bool = True,
+) -> tuple[DataFrame, Vocabularies]:
     """One row per spine heat: ``NPLV``, ``split``, the labels ``TST`` and ``C``, and every
-    feature block."""
-    blow = blow_intervals(src.chronom)
-    log = cleaned_log(src.chronom, src.heat_target.select(KEY))
-    vocab = vocab or fit_vocabularies(src, blow, log)
-    sp = spine(src)
-    series = blow_series_block(series_1hz(src.produv, blow))
+    feature block, plus ``_first_sec`` (the first blow second, input of the gap feature).
+
+    Vocabularies (codes of operations, grades, scrap and additive types) are always fitted on
+    all train heats of ``src``. With ``restrict`` (one column ``NPLV``) only those heats' rows
+    are computed: every detail table is semi-joined to them before its per-heat block. The gap
+    to the previous heat depends on other heats, so ``include_gap=False`` leaves it out for a
+    caller that computes it over all heats."""
+    train_keys = src.heat_target.select(KEY)
+    op_vocab = operation_vocabulary_of(dated_log(src.chronom), train_keys)
+    grade_vocab = grade_vocabulary_of(earliest_metadata(src.plavki), train_keys)
+    if vocab is None:
+        vocab = fit_vocabularies(src, blow_intervals(src.chronom), cleaned_log(src.chronom, train_keys, op_vocab))
+
+    def part(df: DataFrame) -> DataFrame:
+        return df if restrict is None else df.join(restrict.select(KEY), KEY, "left_semi")
+
+    chronom = part(src.chronom)
+    blow = blow_intervals(chronom)
+    log = cleaned_log(chronom, train_keys, op_vocab)
+    sp = part(spine(src))
+    series = blow_series_block(series_1hz(part(src.produv), blow))
     firsts = series.select(KEY, "_first_sec")
-    gas_clean = gas_until_blow_end(src.gas, blow)
-    scrap = composition_wide(scrap_by_type(src.lom), KEY, "VDL", vocab.scrap_codes, "VDL_", "VDL_SUM")
+    gas_clean = gas_until_blow_end(part(src.gas), blow)
+    scrap = composition_wide(scrap_by_type(part(src.lom)), KEY, "VDL", vocab.scrap_codes, "VDL_", "VDL_SUM")
     adds = composition_wide(
-        additives_by_type(additions_until_end(src.sip, blow)), KEY, "VDSYP", vocab.additive_codes, "", "VDSYP_SUM"
+        additives_by_type(additions_until_end(part(src.sip), blow)), KEY, "VDSYP", vocab.additive_codes, "", "VDSYP_SUM"
     )
     blocks = [
-        series.drop("_first_sec"),
-        time_since_last_of(firsts, sp.select(KEY, "split")),
+        series,
         gas_block(gas_clean),
         scrap,
         adds,
-        metadata_block(src.plavki, src.heat_target.select(KEY)),
-        iron_block(src.chugun, firsts),
-        pre_blow_block(dated_log(src.chronom)),
-        iron_gas_block(src.chugun, blow, minute_temperatures(gas_clean)),
+        metadata_block(part(src.plavki), train_keys, grade_vocab),
+        iron_block(part(src.chugun), firsts),
+        pre_blow_block(dated_log(chronom)),
+        iron_gas_block(part(src.chugun), blow, minute_temperatures(gas_clean)),
         operation_counts_wide(log, vocab.operation_codes),
     ]
+    if include_gap:
+        blocks.insert(1, time_since_last_of(firsts, sp.select(KEY, "split")))
     table = attach_blocks(sp, blocks, KEY)
     mass = mass_balance_of(table.select(KEY, "VES", "VDL_SUM", "VDSYP_SUM"))
     table = table.join(mass, KEY, "left").withColumn(
@@ -103,4 +124,4 @@ def model_feature_names(vocab: Vocabularies) -> list[str]:
 def heat_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per train and test heat with every feature block."""
     table, _ = feature_table_of(HeatSources(spark, root))
-    return table
+    return table.drop("_first_sec")

@@ -64,9 +64,10 @@ def coded_metadata(meta: DataFrame, vocab: DataFrame) -> DataFrame:
     )
 
 
-def metadata_block(plavki: DataFrame, train_keys: DataFrame) -> DataFrame:
+def metadata_block(plavki: DataFrame, train_keys: DataFrame, grade_vocab: DataFrame | None = None) -> DataFrame:
+    """Coded metadata per heat; ``grade_vocab`` defaults to the vocabulary of ``plavki``."""
     meta = earliest_metadata(plavki)
-    return coded_metadata(meta, grade_vocabulary_of(meta, train_keys))
+    return coded_metadata(meta, grade_vocab if grade_vocab is not None else grade_vocabulary_of(meta, train_keys))
 
 
 def iron_block(chugun: DataFrame, first_secs: DataFrame) -> DataFrame:

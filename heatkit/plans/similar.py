@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatkit.functions.scalars import safe_div
-from heatkit.operators.neighbours import median_of_neighbours, prior_neighbours
+from heatkit.operators.neighbours import approx_prior_neighbours, median_of_neighbours, prior_neighbours
 from heatkit.plans import steel
 from heatkit.plans.common import KEY, spine
 from heatkit.plans.quality import stacked_ordinals
@@ -99,6 +99,28 @@ def similar_heats_lookback(spark: SparkSession, root: str, lookback: int = 500)
     return similar_labels(src, top_neighbours(iron_rows(src), steel.IRON_NEIGHBOUR_FEATURES, lookback=lookback))
 
 
+def approx_similar_heats(spark: SparkSession, root: str, n_projections: int = 4, bucket_size: int = 128) -> DataFrame:
+    """As the iron search (same ordinals, features, distance, warm-up, tie rule and medians),
+    but each query scores only the earlier train heats near it along a few random projections
+    of the log-scaled features: linear in the number of heats instead of quadratic. Queries
+    that find fewer than ten candidates that way get the exact answer."""
+    src = HeatSources(spark, root)
+    rows = iron_rows(src)
+    nb = approx_prior_neighbours(
+        rows,
+        key=KEY,
+        ordinal="ordinal",
+        is_candidate="_is_candidate",
+        features=_feature_list(steel.IRON_NEIGHBOUR_FEATURES),
+        carry=["TST", "C"],
+        k=steel.NEIGHBOURS,
+        warm_up=steel.WARM_UP,
+        n_projections=n_projections,
+        bucket_size=bucket_size,
+    )
+    return similar_labels(src, nb)
+
+
 def neighbour_baseline_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     """The iron-neighbour medians scored as predictions of train heats past the warm-up."""
     src = HeatSources(spark, root)

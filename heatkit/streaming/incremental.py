@@ -75,14 +75,14 @@ class StreamPaths:
         return f"{self.work_dir.rstrip('/')}/{name}"
 
 
-def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch_once(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
     """Writes ``df`` to ``{folder}/batch_id={batch_id}`` unless a complete copy is there. A
     folder left incomplete by a failed attempt of the same batch is replaced."""
     target = f"{folder.rstrip('/')}/batch_id={int(batch_id)}"
     spark = df.sparkSession
     if path_exists(spark, f"{target}/_SUCCESS"):
         return
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").format(fmt).save(target)
 
 
 def upsert_log_writer(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
@@ -169,7 +169,7 @@ class KeyedUpsertLog:
         if not done:
             raise ValueError(f"no batch applied yet in {self.path}")
         updates = f"{self.path}/updates"
-        log = self.spark.read.parquet(updates).where(F.col("batch_id").isin(done))
+        log = self.spark.read.option("mergeSchema", "true").parquet(updates).where(F.col("batch_id").isin(done))
         values = [c for c in columns if c not in self.keys]
         packed = F.struct(*[F.col(f"`{c}`") for c in values])
         agg = log.groupBy(*self.keys).agg(F.max_by(packed, F.col("batch_id")).alias("_row"))
