@@ -44,9 +44,9 @@ def values_not_in(test: DataFrame, train: DataFrame, col: str) -> DataFrame:
 
 def row_count_mismatch(df: DataFrame, spine: DataFrame) -> DataFrame:
     """One row (``n_rows``, ``n_spine``) when the two row counts differ, else no rows."""
+    n_spine = spine.count()
     a = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    b = spine.agg(F.count(F.lit(1)).alias("n_spine"))
-    return a.crossJoin(b).where(F.col("n_rows") != F.col("n_spine"))
+    return a.withColumn("n_spine", F.lit(n_spine)).where(F.col("n_rows") != F.col("n_spine"))
 
 
 def require_empty(violations: DataFrame, what: str) -> None:

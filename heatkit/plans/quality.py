@@ -65,12 +65,12 @@ def stacked_ordinals(src: HeatSources) -> DataFrame:
     """Train heats by ascending heat number take 0 .. n_train - 1, then test heats continue."""
     s = spine(src).select(KEY, "split").withColumn("_split_rank", F.when(F.col("split") == "train", 0).otherwise(1))
     within = ordinals(s, [KEY], KEY, partition_cols=["_split_rank"], out="_pos")
-    n_train = s.where(F.col("_split_rank") == 0).agg(F.count(F.lit(1)).alias("_n_train"))
-    # a single row: the train count
-    return within.crossJoin(F.broadcast(n_train)).select(
+    # the train count is one number; the test ordinals continue after it
+    n_train = s.where(F.col("_split_rank") == 0).count()
+    return within.select(
         KEY,
         "split",
-        (F.col("_pos") + F.when(F.col("_split_rank") == 1, F.col("_n_train")).otherwise(F.lit(0))).cast("long").alias("ordinal"),
+        (F.col("_pos") + F.when(F.col("_split_rank") == 1, F.lit(n_train)).otherwise(F.lit(0))).cast("long").alias("ordinal"),
     )
 
 
