@@ -18,6 +18,7 @@ from heatkit.plans.common import (
     operation_vocabulary_of,
     spine,
 )
+from heatkit.session import new_run_dir, state_path
 from heatkit.sources.tables import HeatSources
 
 PRE_BLOW_COLUMNS = [
@@ -89,10 +90,17 @@ def operation_counts_wide(coded_log: DataFrame, codes: list[int]) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def clean_operation_log(spark: SparkSession, root: str) -> DataFrame:
-    """Dated operation-log rows without the row label, names coded by the train vocabulary."""
+def clean_operation_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Dated operation-log rows without the row label, names coded by the train vocabulary.
+
+    Writes the misdated rows (``quarantine``) and the cleaned log (``cleaned``) as Parquet into a
+    new folder under ``out_dir`` (default: the shared state folder) and returns the written
+    cleaned log, so later jobs can read it instead of recleaning."""
     src = HeatSources(spark, root)
-    return cleaned_log(src.chronom, src.heat_target.select(KEY))
+    target = new_run_dir(out_dir or state_path(spark, "operation_log"))
+    misdated_log(src.chronom).write.mode("errorifexists").parquet(f"{target}/quarantine")
+    cleaned_log(src.chronom, src.heat_target.select(KEY)).write.mode("errorifexists").parquet(f"{target}/cleaned")
+    return spark.read.parquet(f"{target}/cleaned")
 
 
 def misdated_operations(spark: SparkSession, root: str) -> DataFrame:

@@ -286,3 +286,60 @@ SELECT target, NPLV, CASE WHEN rn < floor(0.8 * n) THEN 'fit' ELSE 'holdout' END
 LOAD_HEAT_SOURCES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows_in, count(DISTINCT NPLV) AS heats FROM {t}" for t in TABLES
 )
+
+
+# ---------------------------------------------------------------- per-heat quality report
+
+
+def heat_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per spine heat summarising what its sources hold before modelling: whether it
+    has a dated blow, blow samples inside the blow, gas rows up to the blow end and surplus
+    resent gas copies, misdated log rows, and its iron and metadata row counts. Each source is
+    reduced to one row per heat by one aggregation and left-joined onto the spine."""
+    from heatkit.plans.blow import samples_in_blow
+    from heatkit.plans.common import blow_intervals, misdated_log
+    from heatkit.plans.gas import gas_until_blow_end
+
+    src = HeatSources(spark, root)
+    blow = blow_intervals(src.chronom)
+    gas_copies = src.gas.groupBy(*src.gas.columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = [
+        blow.select(KEY, F.lit(True).alias("has_blow")),
+        samples_in_blow(src.produv, blow).groupBy(KEY).agg(F.count(F.lit(1)).alias("blow_samples")),
+        gas_until_blow_end(src.gas, blow).groupBy(KEY).agg(F.count(F.lit(1)).alias("gas_rows_to_blow_end")),
+        gas_copies.groupBy(KEY).agg(F.sum(F.col("_n") - 1).cast("long").alias("gas_resent_copies")),
+        misdated_log(src.chronom).groupBy(KEY).agg(F.count(F.lit(1)).alias("misdated_log_rows")),
+        src.chugun.groupBy(KEY).agg(F.count(F.lit(1)).alias("iron_rows")),
+        src.plavki.groupBy(KEY).agg(F.count(F.lit(1)).alias("metadata_rows")),
+    ]
+    out = spine(src).select(KEY, "split")
+    for b in blocks:
+        out = out.join(b, KEY, "left")
+    counts = ["blow_samples", "gas_rows_to_blow_end", "gas_resent_copies", "misdated_log_rows", "iron_rows", "metadata_rows"]
+    return out.select(
+        KEY,
+        "split",
+        F.coalesce(F.col("has_blow"), F.lit(False)).alias("has_blow"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+    )
+
+
+HEAT_QUALITY_REPORT_SQL = """
+WITH b AS (SELECT NPLV, VR_NACH, VR_KON FROM chronom
+           WHERE NOP = 'Продувка' AND VR_NACH >= TIMESTAMP '2021-01-01' AND VR_NACH < TIMESTAMP '2022-01-01'),
+sp AS (SELECT NPLV, 'train' AS split FROM heat_target UNION ALL SELECT NPLV, 'test' FROM heat_submission),
+ps AS (SELECT p.NPLV, count(*) AS n FROM produv p JOIN b ON b.NPLV = p.NPLV AND p.SEC >= b.VR_NACH AND p.SEC <= b.VR_KON GROUP BY p.NPLV),
+gs AS (SELECT g.NPLV, count(*) AS n FROM gas g JOIN b ON b.NPLV = g.NPLV AND g.Time <= b.VR_KON GROUP BY g.NPLV),
+gc AS (SELECT NPLV, sum(n - 1)::BIGINT AS n FROM (
+         SELECT NPLV, count(*) AS n FROM gas GROUP BY NPLV, Time, V, T, O2, N2, H2, CO2, CO, AR, T_furmy_1, T_furmy_2, O2_pressure
+       ) GROUP BY NPLV),
+md AS (SELECT NPLV, count(*) AS n FROM chronom
+       WHERE NOT (VR_NACH >= TIMESTAMP '2021-01-01' AND VR_NACH < TIMESTAMP '2022-01-01') GROUP BY NPLV),
+ir AS (SELECT NPLV, count(*) AS n FROM chugun GROUP BY NPLV),
+mt AS (SELECT NPLV, count(*) AS n FROM plavki GROUP BY NPLV)
+SELECT sp.NPLV, sp.split, b.NPLV IS NOT NULL AS has_blow, coalesce(ps.n, 0)::BIGINT AS blow_samples,
+  coalesce(gs.n, 0)::BIGINT AS gas_rows_to_blow_end, coalesce(gc.n, 0)::BIGINT AS gas_resent_copies,
+  coalesce(md.n, 0)::BIGINT AS misdated_log_rows, coalesce(ir.n, 0)::BIGINT AS iron_rows, coalesce(mt.n, 0)::BIGINT AS metadata_rows
+FROM sp LEFT JOIN b ON b.NPLV = sp.NPLV LEFT JOIN ps ON ps.NPLV = sp.NPLV LEFT JOIN gs ON gs.NPLV = sp.NPLV
+LEFT JOIN gc ON gc.NPLV = sp.NPLV LEFT JOIN md ON md.NPLV = sp.NPLV LEFT JOIN ir ON ir.NPLV = sp.NPLV LEFT JOIN mt ON mt.NPLV = sp.NPLV
+"""

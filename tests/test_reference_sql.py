@@ -16,6 +16,7 @@ CASES = [
     (quality.heat_order_ordinals, quality.HEAT_ORDER_ORDINALS_SQL),
     (quality.ordered_holdout_split, quality.ORDERED_HOLDOUT_SPLIT_SQL),
     (quality.load_heat_sources, quality.LOAD_HEAT_SOURCES_SQL),
+    (quality.heat_quality_report, quality.HEAT_QUALITY_REPORT_SQL),
     (oplog.misdated_operations, oplog.MISDATED_OPERATIONS_SQL),
     (oplog.heats_without_blow, oplog.HEATS_WITHOUT_BLOW_SQL),
     (oplog.clean_operation_log, oplog.CLEAN_OPERATION_LOG_SQL),
