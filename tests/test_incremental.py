@@ -89,3 +89,27 @@ def test_metadata_upsert_keeps_the_earliest_row(spark, scratch):
     joined = final.join(earliest, KEY, "full")
     assert joined.where(F.col("first").isNull() | (F.col("plavka_VR_NACH") != F.col("first"))).count() == 0
     assert final.count() == src.plavki.select(KEY).distinct().count()
+
+
+def test_feature_upsert_recomputes_only_touched_heats(spark, scratch):
+    """Train heats first, then test heats: test rows leave the train-fitted vocabularies as they
+    are, so the second batch takes the incremental path (touched heats plus changed gaps)."""
+    from heatkit.plans import features
+    from heatkit.sources.tables import TABLES
+
+    root = data_dir("sf0.01")
+    src = HeatSources(spark, root)
+    train, test = src.heat_target.select(KEY), src.heat_submission.select(KEY)
+    batches = [
+        (0, {t: src.table(t).join(train, KEY, "left_semi") for t in TABLES}),
+        (1, {t: src.table(t).join(test, KEY, "left_semi") for t in TABLES}),
+    ]
+    table_dir = os.path.join(scratch, "feature_upsert")
+    got = upserts.apply_feature_batches(spark, table_dir, batches)
+    changed = spark.read.parquet(os.path.join(table_dir, "updates")).where(F.col("batch_id") == 1)
+    assert changed.count() == test.count()
+    want = features.heat_feature_table(spark, root)
+    assert sorted(got.columns) == sorted(want.columns)
+    cols = want.columns
+    diff = got.select(*cols).exceptAll(want.select(*cols)).count() + want.select(*cols).exceptAll(got.select(*cols)).count()
+    assert diff == 0
