@@ -178,9 +178,10 @@ def approx_prior_neighbours(
     answered by the exact blocked search instead, so no query is left short. Only the feature
     means and deviations and the range boundaries, both bounded by the number of features and
     ranges, reach the driver."""
-    import numpy as np
+    import math
 
-    from heatkit.operators.ordering import with_range_bucket
+    import numpy as np
+    from pyspark.ml.feature import Bucketizer
 
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col(is_candidate), 1)).alias("n_c")).collect()[0]
     n, n_c = int(counts["n"]), int(counts["n_c"])
@@ -206,12 +207,26 @@ def approx_prior_neighbours(
         *[sum((F.lit(float(w)) * z for w, z in zip(weights[p], zs)), F.lit(0.0)).alias(f"_p{p}") for p in range(n_projections)],
     )
     n_ranges = max(1, -(-n // int(bucket_size)))
-    cells = None
-    for p in range(n_projections):
-        b = with_range_bucket(base.select("_key", f"_p{p}"), f"_p{p}", n_ranges, out="_cell")
-        b = b.select("_key", F.lit(p).alias("_proj"), "_cell")
-        cells = b if cells is None else cells.unionByName(b)
-    cells = cells.join(base.select("_key", "_ord", "_cand"), "_key", "inner")
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    cell_cols = []
+    if probs:
+        # range boundaries of every projection from one aggregation; n_ranges - 1 values each
+        q_row = base.agg(*[F.percentile_approx(f"_p{p}", probs, 10000).alias(f"q{p}") for p in range(n_projections)]).collect()[0]
+        splits = [[-math.inf, *sorted({float(x) for x in (q_row[f"q{p}"] or [])}), math.inf] for p in range(n_projections)]
+        bucketizer = Bucketizer(
+            splitsArray=splits,
+            inputCols=[f"_p{p}" for p in range(n_projections)],
+            outputCols=[f"_c{p}" for p in range(n_projections)],
+            handleInvalid="keep",
+        )
+        bucketed = bucketizer.transform(base.select("_key", "_ord", "_cand", *[f"_p{p}" for p in range(n_projections)]))
+        cell_cols = [F.struct(F.lit(p).alias("_proj"), F.col(f"_c{p}").cast("int").alias("_cell")) for p in range(n_projections)]
+    else:
+        bucketed = base.select("_key", "_ord", "_cand")
+        cell_cols = [F.struct(F.lit(p).alias("_proj"), F.lit(0).alias("_cell")) for p in range(n_projections)]
+    cells = bucketed.select("_key", "_ord", "_cand", F.explode(F.array(*cell_cols)).alias("_pc")).select(
+        "_key", "_ord", "_cand", "_pc._proj", "_pc._cell"
+    )
 
     q = cells.where(F.col("_ord") >= warm_up).select(F.col("_key").alias("q_key"), F.col("_ord").alias("q_ord"), "_proj", "_cell")
     c = cells.where(F.col("_cand")).select(
