@@ -19,10 +19,18 @@ from heatkit.operators.joins import attach_blocks
 from heatkit.plans import steel
 from heatkit.plans.blow import blow_series_block, series_1hz, time_since_last_of
 from heatkit.plans.common import KEY, blow_intervals, cleaned_log, dated_log, operation_vocabulary_of, spine
-from heatkit.plans.gas import gas_block, gas_until_blow_end, iron_gas_block, main_lance_of, minute_temperatures
+from heatkit.plans.gas import (
+    gas_block_from_minutes,
+    gas_until_blow_end,
+    iron_gas_block,
+    main_lance_of,
+    minute_partials,
+    minute_temperatures_from,
+)
 from heatkit.plans.materials import additions_until_end, additives_by_type, mass_balance_of, scrap_by_type
 from heatkit.plans.metadata import earliest_metadata, grade_vocabulary_of, iron_block, metadata_block
 from heatkit.plans.oplog import operation_counts_wide, pre_blow_block
+from heatkit.session import materialize
 from heatkit.sources.tables import HeatSources
 
 
@@ -85,25 +93,27 @@ def feature_table_of(
         return df if restrict is None else df.join(restrict.select(KEY), KEY, "left_semi")
 
     chronom = part(src.chronom)
-    blow = blow_intervals(chronom)
+    blow = materialize(blow_intervals(chronom))
     log = cleaned_log(chronom, train_keys, op_vocab)
     sp = part(spine(src))
-    series = blow_series_block(series_1hz(part(src.produv), blow))
+    # both are read by several blocks with different columns; computing them once means one
+    # pass over the blow and off-gas series
+    series = materialize(blow_series_block(series_1hz(part(src.produv), blow)))
     firsts = series.select(KEY, "_first_sec")
-    gas_clean = gas_until_blow_end(part(src.gas), blow)
+    gas_minutes = materialize(minute_partials(gas_until_blow_end(part(src.gas), blow)))
     scrap = composition_wide(scrap_by_type(part(src.lom)), KEY, "VDL", vocab.scrap_codes, "VDL_", "VDL_SUM")
     adds = composition_wide(
         additives_by_type(additions_until_end(part(src.sip), blow)), KEY, "VDSYP", vocab.additive_codes, "", "VDSYP_SUM"
     )
     blocks = [
         series,
-        gas_block(gas_clean),
+        gas_block_from_minutes(gas_minutes),
         scrap,
         adds,
         metadata_block(part(src.plavki), train_keys, grade_vocab),
         iron_block(part(src.chugun), firsts),
         pre_blow_block(dated_log(chronom)),
-        iron_gas_block(part(src.chugun), blow, minute_temperatures(gas_clean)),
+        iron_gas_block(part(src.chugun), blow, minute_temperatures_from(gas_minutes)),
         operation_counts_wide(log, vocab.operation_codes),
     ]
     if include_gap:

@@ -31,18 +31,38 @@ def gas_until_blow_end(gas: DataFrame, blow: DataFrame) -> DataFrame:
     return cut.select(*gas.columns, "VR_NACH", "VR_KON", *derived)
 
 
-def gas_block(clean: DataFrame) -> DataFrame:
-    """Every per-heat gas feature in one aggregation: channel means, plain V sum, the latest
-    row's values (nulls kept), and component volumes summed from the blow start (null for a
-    heat with no row from the blow start on)."""
+def minute_partials(clean: DataFrame) -> DataFrame:
+    """One row per heat and rounded minute with the partial aggregates every per-heat gas
+    feature and the minute temperature lookup are built from: per channel the sum and count of
+    non-null values, the row count, the minute's latest row (Time and the snapshot channels),
+    and the row count and component-volume sums from the blow start on.
+
+    Both the per-heat block and the minute lookup read this one aggregation, so the off-gas
+    series is scanned, clipped and shuffled once. Grouping by minute also spreads a heat with
+    a very long series over many groups."""
     in_blow = F.col("Time") >= F.col("VR_NACH")
-    last = F.max_by(F.struct(*[F.col(c) for c in steel.GAS_LAST_CHANNELS]), F.col("Time"))
-    aggs = [F.avg(c).alias(f"{c}_mean_gas") for c in steel.GAS_MEAN_CHANNELS]
-    aggs.append(zero_sum("V").alias("V_sum_gas"))
-    aggs.append(last.alias("_last"))
+    aggs = []
+    for c in steel.GAS_MEAN_CHANNELS:
+        aggs += [F.sum(c).alias(f"_s_{c}"), F.count(c).alias(f"_n_{c}")]
+    aggs.append(F.count(F.lit(1)).alias("n_rows"))
+    aggs.append(F.max_by(F.struct(F.col("Time"), *[F.col(c) for c in steel.GAS_LAST_CHANNELS]), F.col("Time")).alias("_last"))
     aggs.append(F.count(F.when(in_blow, 1)).alias("_n_in_blow"))
     aggs += [F.sum(F.when(in_blow, F.col(f"{c}_V"))).alias(f"_{c}_in") for c in steel.GAS_COMPONENTS]
-    agg = clean.groupBy(KEY).agg(*aggs)
+    return clean.groupBy(KEY, round_to_minute("Time").alias("minute")).agg(*aggs)
+
+
+def gas_block_from_minutes(partials: DataFrame) -> DataFrame:
+    """Every per-heat gas feature from the minute partials: channel means, plain V sum (0 when
+    a heat has rows but no V), the latest row's values (nulls kept), and component volumes
+    summed from the blow start (null for a heat with no row from the blow start on)."""
+    aggs = []
+    for c in steel.GAS_MEAN_CHANNELS:
+        aggs.append(safe_div(F.sum(f"_s_{c}"), F.sum(f"_n_{c}")).alias(f"{c}_mean_gas"))
+    aggs.append(zero_sum("_s_V").alias("V_sum_gas"))
+    aggs.append(F.max_by(F.col("_last"), F.col("_last.Time")).alias("_last"))
+    aggs.append(F.sum("_n_in_blow").alias("_n_in_blow"))
+    aggs += [F.sum(f"_{c}_in").alias(f"_{c}_in") for c in steel.GAS_COMPONENTS]
+    agg = partials.groupBy(KEY).agg(*aggs)
     in_blow_cols = [
         F.when(F.col("_n_in_blow") > 0, F.coalesce(F.col(f"_{c}_in"), F.lit(0.0))).alias(f"{c}_V_SUM_PRODUVKA")
         for c in steel.GAS_COMPONENTS
@@ -55,6 +75,16 @@ def gas_block(clean: DataFrame) -> DataFrame:
     )
 
 
+def gas_block(clean: DataFrame) -> DataFrame:
+    """Every per-heat gas feature of the cleaned series (see ``gas_block_from_minutes``)."""
+    return gas_block_from_minutes(minute_partials(clean))
+
+
+def minute_temperatures_from(partials: DataFrame) -> DataFrame:
+    """Per heat and rounded minute: mean non-null gas T and the row count."""
+    return partials.select(KEY, "minute", safe_div(F.col("_s_T"), F.col("_n_T")).alias("t_mean"), "n_rows")
+
+
 def main_lance_of(a: str, b: str) -> F.Column:
     """1 if lance one ran hotter, -1 if equal, 0 otherwise (null included)."""
     return F.when(F.col(a) > F.col(b), 1).when(F.col(a) == F.col(b), -1).otherwise(0).cast("int")
@@ -62,9 +92,7 @@ def main_lance_of(a: str, b: str) -> F.Column:
 
 def minute_temperatures(clean: DataFrame) -> DataFrame:
     """Per heat and rounded minute: mean non-null gas T and the row count."""
-    return clean.groupBy(KEY, round_to_minute("Time").alias("minute")).agg(
-        F.avg("T").alias("t_mean"), F.count(F.lit(1)).alias("n_rows")
-    )
+    return minute_temperatures_from(minute_partials(clean))
 
 
 def iron_gas_block(chugun: DataFrame, blow: DataFrame, minutes: DataFrame) -> DataFrame:

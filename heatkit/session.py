@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STATE_SUBDIR = "heatkit"
 
@@ -72,3 +72,13 @@ def build_session(app_name: str = "heatkit", master: str | None = None, **conf:
     for k, v in defaults.items():
         b = b.config(k, v)
     return b.getOrCreate()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the checkpoint folder and returns a DataFrame that reads it.
+
+    For an intermediate table that several parts of one plan read with different column
+    selections: column pruning makes those parts different plans, so the work under them would
+    otherwise run once per part."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
