@@ -91,8 +91,11 @@ def main_lance_of(a: str, b: str) -> F.Column:
 
 
 def minute_temperatures(clean: DataFrame) -> DataFrame:
-    """Per heat and rounded minute: mean non-null gas T and the row count."""
-    return minute_temperatures_from(minute_partials(clean))
+    """Per heat and rounded minute: mean non-null gas T and the row count; needs only the heat,
+    ``Time`` and ``T``."""
+    return clean.groupBy(KEY, round_to_minute("Time").alias("minute")).agg(
+        F.avg("T").alias("t_mean"), F.count(F.lit(1)).alias("n_rows")
+    )
 
 
 def iron_gas_block(chugun: DataFrame, blow: DataFrame, minutes: DataFrame) -> DataFrame:

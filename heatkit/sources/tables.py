@@ -94,10 +94,14 @@ def read_csv_indexed(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Writes ``df`` as headered CSV. ``single_file`` funnels all rows through one task and is
-    meant only for small outputs such as a submission."""
+    """Writes ``df`` as headered CSV into a new folder ``path`` (an existing one is an error).
+    ``single_file`` funnels all rows through one task and is meant only for small outputs such
+    as a submission."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    # microsecond timestamps, which the default millisecond format would truncate
+    writer = out.write.mode("errorifexists").option("header", True)
+    writer = writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer.csv(path)
 
 
 @dataclass
