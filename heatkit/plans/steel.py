@@ -54,8 +54,13 @@ PATIENCE = 100
 FIT_SHARE = 0.8
 SEED = 42
 
-# inputs that the model treats as categories
+# inputs that the model treats as categories, with the codes their recodes produce
 CATEGORICAL_FEATURES = ["plavka_NAPR_ZAD", "plavka_TIPE_FUR", "plavka_TIPE_GOL"]
+CATEGORICAL_CODES = {
+    "plavka_NAPR_ZAD": sorted(CASTING_ROUTE_CODES.values()),
+    "plavka_TIPE_FUR": [1, 2],
+    "plavka_TIPE_GOL": [0] + [code for _, code in LANCE_HEAD_CODES],
+}
 
 # named model inputs, in order; per-code scrap and additive weights and shares, and the
 # operation-count columns, follow them (one per fitted code)
