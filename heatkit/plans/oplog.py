@@ -193,3 +193,26 @@ b AS (SELECT NPLV, bool_or(VR_NACH >= TIMESTAMP '2021-01-01' AND VR_NACH < TIMES
 SELECT sp.NPLV, sp.split, CASE WHEN b.NPLV IS NULL THEN 'no_blow_row' ELSE 'misdated' END AS reason
 FROM sp LEFT JOIN b ON b.NPLV = sp.NPLV WHERE coalesce(b.dated, false) = false
 """
+
+
+def operation_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Per heat and operation name of the dated log: ``n_ops``, the rows; ``total_seconds``,
+    the summed length of rows with an end time (null if none has one); and
+    ``first_start_to_blow_seconds``, the blow start minus the operation's first start (null for a
+    heat without a blow; negative for operations first started after it). Shows where a heat's
+    time went around the blow."""
+    log = with_anchor(dated_log(HeatSources(spark, root).chronom))
+    return log.groupBy(KEY, "NOP").agg(
+        F.count(F.lit(1)).alias("n_ops"),
+        F.sum(seconds_between("VR_KON", "VR_NACH")).alias("total_seconds"),
+        seconds_between(F.min("_anchor"), F.min("VR_NACH")).alias("first_start_to_blow_seconds"),
+    )
+
+
+OPERATION_DURATIONS_SQL = f"""
+WITH d AS ({_DATED_SQL}),
+a AS (SELECT NPLV, min(VR_NACH) AS anchor FROM d WHERE NOP = 'Продувка' GROUP BY NPLV)
+SELECT d.NPLV, d.NOP, count(*) AS n_ops, sum((epoch_us(d.VR_KON) - epoch_us(d.VR_NACH)) / 1e6) AS total_seconds,
+  (epoch_us(min(a.anchor)) - epoch_us(min(d.VR_NACH))) / 1e6 AS first_start_to_blow_seconds
+FROM d LEFT JOIN a ON a.NPLV = d.NPLV GROUP BY d.NPLV, d.NOP
+"""

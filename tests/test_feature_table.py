@@ -44,3 +44,11 @@ def test_wide_table_matches_block(spark, wide, job):
         else:
             same = (a == b) | (a.isna() & b.isna())
         assert bool(np.all(same)), (c, a[~same].head(), b[~same].head())
+
+
+def test_one_row_per_spine_heat(spark, wide):
+    from heatkit.sources.tables import HeatSources
+
+    src = HeatSources(spark, data_dir("sf0.01"))
+    spine = {r.NPLV for r in src.heat_target.select("NPLV").unionByName(src.heat_submission.select("NPLV")).collect()}
+    assert wide.index.is_unique and set(wide.index) == spine

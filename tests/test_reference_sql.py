@@ -23,6 +23,7 @@ CASES = [
     (oplog.operation_vocabulary, oplog.OPERATION_VOCABULARY_SQL),
     (oplog.pre_blow_log_stats, oplog.PRE_BLOW_LOG_STATS_SQL),
     (oplog.operation_counts_to_blow, oplog.OPERATION_COUNTS_TO_BLOW_SQL),
+    (oplog.operation_durations, oplog.OPERATION_DURATIONS_SQL),
     (blow.blow_phase, blow.BLOW_PHASE_SQL),
     (blow.blow_samples_in_phase, blow.BLOW_SAMPLES_IN_PHASE_SQL),
     (blow.blow_series_1hz, blow.BLOW_SERIES_1HZ_SQL),
