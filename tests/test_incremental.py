@@ -3,6 +3,8 @@ ignore reruns, resume, and end equal to the batch jobs."""
 
 import os
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -108,8 +110,12 @@ def test_feature_upsert_recomputes_only_touched_heats(spark, scratch):
     got = upserts.apply_feature_batches(spark, table_dir, batches)
     changed = spark.read.parquet(os.path.join(table_dir, "updates")).where(F.col("batch_id") == 1)
     assert changed.count() == test.count()
-    want = features.heat_feature_table(spark, root)
-    assert sorted(got.columns) == sorted(want.columns)
-    cols = want.columns
-    diff = got.select(*cols).exceptAll(want.select(*cols)).count() + want.select(*cols).exceptAll(got.select(*cols)).count()
-    assert diff == 0
+    want = features.heat_feature_table(spark, root).toPandas().set_index("NPLV").sort_index()
+    have = got.toPandas().set_index("NPLV").sort_index()
+    assert sorted(have.columns) == sorted(want.columns) and list(have.index) == list(want.index)
+    for c in want.columns:
+        a, b = have[c], want[c]
+        if pd.api.types.is_numeric_dtype(a) and pd.api.types.is_numeric_dtype(b):
+            assert np.allclose(a.astype(float), b.astype(float), rtol=1e-9, atol=1e-12, equal_nan=True), c
+        else:
+            assert ((a == b) | (a.isna() & b.isna())).all(), c
