@@ -37,9 +37,17 @@ def _feature_list(cols: list[str]) -> list[str]:
     return ["_key_feature" if c == KEY else c for c in cols]
 
 
-def top_neighbours(rows: DataFrame, feature_cols: list[str], lookback: int | None = None, warm_up: int = steel.WARM_UP) -> DataFrame:
-    return prior_neighbours(
-        rows,
+def top_neighbours(
+    rows: DataFrame,
+    feature_cols: list[str],
+    lookback: int | None = None,
+    warm_up: int = steel.WARM_UP,
+    search: str = "exact",
+) -> DataFrame:
+    """The ten nearest earlier train heats of each heat past the warm-up. ``search`` is
+    'exact' (all earlier train heats, or the ``lookback`` latest of them) or 'approx' (heats
+    near the query along random projections, exact for queries that find too few)."""
+    common = dict(
         key=KEY,
         ordinal="ordinal",
         is_candidate="_is_candidate",
@@ -47,8 +55,12 @@ def top_neighbours(rows: DataFrame, feature_cols: list[str], lookback: int | Non
         carry=["TST", "C"],
         k=steel.NEIGHBOURS,
         warm_up=warm_up,
-        lookback=lookback,
     )
+    if search == "approx":
+        return approx_prior_neighbours(rows, **common)
+    if search != "exact":
+        raise ValueError(f"unknown search {search!r}")
+    return prior_neighbours(rows, lookback=lookback, **common)
 
 
 def similar_labels(src: HeatSources, neighbours: DataFrame) -> DataFrame:

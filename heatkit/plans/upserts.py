@@ -26,6 +26,14 @@ from heatkit.streaming.incremental import KeyedUpsertLog, write_batch_once
 
 METADATA_COLUMNS = SCHEMAS["plavki"].fieldNames()
 
+# committed batches between snapshots of an upsert table
+COMPACT_EVERY = 10
+
+
+def _maybe_compact(table: KeyedUpsertLog, columns: list[str], every: int) -> None:
+    if every > 0 and len(table.committed_batches()) % every == 0:
+        table.compact(columns)
+
 # ---------------------------------------------------------------- blow statistics
 
 
@@ -60,13 +68,18 @@ def blow_stats_table(table: KeyedUpsertLog) -> DataFrame:
 
 
 def apply_blow_stats_batches(
-    spark: SparkSession, table_dir: str, batches: Iterable[tuple[int, DataFrame, DataFrame, DataFrame]]
+    spark: SparkSession,
+    table_dir: str,
+    batches: Iterable[tuple[int, DataFrame, DataFrame, DataFrame]],
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Applies ``(batch_id, produv, chronom, spine_keys)`` batches in order, skipping those
-    already applied, and returns the current table."""
+    already applied, snapshots the table every ``compact_every`` batches, and returns the
+    current table."""
     table = KeyedUpsertLog(spark, table_dir, [KEY])
     for batch_id, produv, chronom, spine_keys in batches:
-        apply_blow_stats_batch(table, batch_id, produv, chronom, spine_keys)
+        if apply_blow_stats_batch(table, batch_id, produv, chronom, spine_keys):
+            _maybe_compact(table, [KEY, *STAT_COLUMNS], compact_every)
     return blow_stats_table(table)
 
 
@@ -97,13 +110,14 @@ def metadata_table(table: KeyedUpsertLog) -> DataFrame:
 
 
 def apply_metadata_batches(
-    spark: SparkSession, table_dir: str, batches: Iterable[tuple[int, DataFrame]]
+    spark: SparkSession, table_dir: str, batches: Iterable[tuple[int, DataFrame]], compact_every: int = COMPACT_EVERY
 ) -> DataFrame:
-    """Applies ``(batch_id, plavki)`` batches in order, skipping those already applied, and
-    returns the current table."""
+    """Applies ``(batch_id, plavki)`` batches in order, skipping those already applied,
+    snapshots the table every ``compact_every`` batches, and returns the current table."""
     table = KeyedUpsertLog(spark, table_dir, [KEY])
     for batch_id, plavki in batches:
-        apply_metadata_batch(table, batch_id, plavki)
+        if apply_metadata_batch(table, batch_id, plavki):
+            _maybe_compact(table, METADATA_COLUMNS, compact_every)
     return metadata_table(table)
 
 
@@ -215,12 +229,17 @@ def feature_table(table: KeyedUpsertLog) -> DataFrame:
 
 
 def apply_feature_batches(
-    spark: SparkSession, table_dir: str, batches: Iterable[tuple[int, dict[str, DataFrame]]]
+    spark: SparkSession,
+    table_dir: str,
+    batches: Iterable[tuple[int, dict[str, DataFrame]]],
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Applies ``(batch_id, {table: rows})`` batches in order, skipping those already applied,
-    and returns the current feature table."""
+    snapshots the table every ``compact_every`` batches, and returns the current feature
+    table."""
     ensure_checkpoint_dir(spark)
     table = KeyedUpsertLog(spark, table_dir, [KEY])
     for batch_id, tables in batches:
-        apply_feature_batch(table, batch_id, tables)
+        if apply_feature_batch(table, batch_id, tables):
+            _maybe_compact(table, _last_columns(table), compact_every)
     return feature_table(table)

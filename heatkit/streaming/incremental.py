@@ -136,10 +136,21 @@ class KeyedUpsertLog:
     def committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, f"{self._marker(batch_id)}/_SUCCESS")
 
-    def committed_batches(self) -> list[int]:
-        if not path_exists(self.spark, f"{self.path}/commits"):
+    def _complete_batches(self, folder: str) -> list[int]:
+        """Batch ids of ``folder`` whose ``batch_id=N`` subfolder is complete, from a listing of
+        the folder (no data is read)."""
+        p, fs = _fs_path(self.spark, folder)
+        if not fs.exists(p):
             return []
-        return sorted(int(r[0]) for r in self.spark.read.parquet(f"{self.path}/commits").select("batch_id").distinct().collect())
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("batch_id=") and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def committed_batches(self) -> list[int]:
+        return self._complete_batches(f"{self.path}/commits")
 
     def stage_input(self, name: str, df: DataFrame, batch_id: int) -> None:
         write_batch_once(df, f"{self.path}/inputs/{name}", batch_id)
@@ -164,13 +175,28 @@ class KeyedUpsertLog:
         return bool(self.committed_batches())
 
     def current(self, columns: Sequence[str]) -> DataFrame:
-        """The merged table: per key, the row of the highest committed batch."""
+        """The merged table: per key, the row of the highest committed batch. Starts from the
+        latest snapshot (see ``compact``) and adds the committed batches after it."""
         done = self.committed_batches()
         if not done:
             raise ValueError(f"no batch applied yet in {self.path}")
-        updates = f"{self.path}/updates"
-        log = self.spark.read.option("mergeSchema", "true").parquet(updates).where(F.col("batch_id").isin(done))
+        snaps = [b for b in self._complete_batches(f"{self.path}/snapshots") if b in done]
+        reader = self.spark.read.option("mergeSchema", "true")
+        later = [b for b in done if not snaps or b > snaps[-1]]
+        log = None
+        if later:
+            log = reader.parquet(f"{self.path}/updates").where(F.col("batch_id").isin(later))
+        if snaps:
+            snap = reader.parquet(f"{self.path}/snapshots/batch_id={snaps[-1]}").withColumn("batch_id", F.lit(snaps[-1]))
+            log = snap if log is None else snap.unionByName(log, allowMissingColumns=True)
         values = [c for c in columns if c not in self.keys]
         packed = F.struct(*[F.col(f"`{c}`") for c in values])
         agg = log.groupBy(*self.keys).agg(F.max_by(packed, F.col("batch_id")).alias("_row"))
         return agg.select(*self.keys, *[F.col(f"_row.`{c}`").alias(c) for c in values])
+
+    def compact(self, columns: Sequence[str]) -> None:
+        """Writes the merged table as of the last committed batch as a snapshot, so later reads
+        start from it instead of from every batch's changes. Safe to repeat."""
+        done = self.committed_batches()
+        if done:
+            write_batch_once(self.current(columns), f"{self.path}/snapshots", done[-1])

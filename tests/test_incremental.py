@@ -72,12 +72,13 @@ def test_blow_stats_upsert_is_idempotent_and_resumes(spark, scratch):
     spine = src.heat_target.select(KEY).unionByName(src.heat_submission.select(KEY))
     table_dir = os.path.join(scratch, "blow_upsert")
     batches = [(b, _batch(src.produv, b), _batch(src.chronom, b), _batch(spine, b)) for b in range(3)]
-    upserts.apply_blow_stats_batches(spark, table_dir, batches[:2])
+    upserts.apply_blow_stats_batches(spark, table_dir, batches[:2], compact_every=2)
     table = KeyedUpsertLog(spark, table_dir, [KEY])
     assert upserts.apply_blow_stats_batch(table, *batches[1]) is False
     # a new driver resumes: applied batches are skipped, the rest applied
-    final = upserts.apply_blow_stats_batches(spark, table_dir, batches)
+    final = upserts.apply_blow_stats_batches(spark, table_dir, batches, compact_every=2)
     assert table.committed_batches() == [0, 1, 2]
+    assert os.path.exists(os.path.join(table_dir, "snapshots", "batch_id=1", "_SUCCESS"))
     assert_same(final, blow.BLOW_SIGNAL_STATS_SQL, root)
 
 
@@ -85,7 +86,7 @@ def test_metadata_upsert_keeps_the_earliest_row(spark, scratch):
     root = data_dir("odd")
     src = HeatSources(spark, root)
     final = upserts.apply_metadata_batches(
-        spark, os.path.join(scratch, "meta_upsert"), [(b, _batch(src.plavki, b)) for b in (0, 1, 1, 2)]
+        spark, os.path.join(scratch, "meta_upsert"), [(b, _batch(src.plavki, b)) for b in (0, 1, 1, 2)], compact_every=2
     )
     earliest = src.plavki.groupBy(KEY).agg(F.min("plavka_VR_NACH").alias("first"))
     joined = final.join(earliest, KEY, "full")

@@ -59,3 +59,14 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = _formatted(blow.blow_phase(spark, data_dir("sf0.001")))
     assert "EqualTo(NOP,Продувка)" in plan and "GreaterThanOrEqual(VR_NACH,2021-01-01T00:00)" in plan
     assert "ReadSchema: struct<NPLV:bigint,NOP:string,VR_NACH:timestamp_ntz,VR_KON:timestamp_ntz,O2:double>" in plan
+
+
+@pytest.mark.parametrize("search,lookback", [("approx", None), ("exact", 100)])
+def test_training_table_with_linear_searches(spark, search, lookback):
+    from heatkit.sources.tables import HeatSources
+
+    src = HeatSources(spark, data_dir("sf0.1"))
+    table, _ = models.training_table_of(src, lookback=lookback, search=search)
+    rows = table.select("NPLV", "TST_SIMILAR").collect()
+    assert len(rows) == len({r.NPLV for r in rows}) == src.heat_target.count() + src.heat_submission.count()
+    assert sum(r.TST_SIMILAR is not None for r in rows) == 30
