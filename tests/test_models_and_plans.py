@@ -70,3 +70,15 @@ def test_training_table_with_linear_searches(spark, search, lookback):
     rows = table.select("NPLV", "TST_SIMILAR").collect()
     assert len(rows) == len({r.NPLV for r in rows}) == src.heat_target.count() + src.heat_submission.count()
     assert sum(r.TST_SIMILAR is not None for r in rows) == 30
+
+
+def test_model_store_is_reused(spark, scratch, bundle):
+    models._LOADED.clear()
+    again = models.model_bundle(spark, data_dir("sf0.01"), store_root=f"{scratch}/models")
+    assert again.store == bundle.store
+    for t in ("TST", "C"):
+        assert again.targets[t].curve == bundle.targets[t].curve
+        assert again.targets[t].best_trees == bundle.targets[t].best_trees
+    a = {r.NPLV: (r.TST_pred, r.C_pred) for r in models.predictions_of(again).collect()}
+    b = {r.NPLV: (r.TST_pred, r.C_pred) for r in models.predictions_of(bundle).collect()}
+    assert a == b
