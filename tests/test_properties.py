@@ -60,3 +60,28 @@ def test_resample_equals_brute_force(spark, data, parts):
         for (g, a1, b1), (_, a2, b2) in zip(have, want):
             for x, y in ((a1, a2), (b1, b2)):
                 assert (x is None and y is None) or (x is not None and y is not None and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9))
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark):
+    from heatkit.plans import blow, gas, quality, similar
+    from tests.conftest import data_dir
+    from tests.oracle import rows_of
+
+    root = data_dir("sf0.1")
+    jobs = [quality.heat_order_ordinals, blow.time_since_last_blow, blow.blow_signal_stats, gas.gas_last_snapshot,
+            similar.neighbour_candidates_top10]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(rows_of(job(spark, root).toPandas(), job(spark, root).columns), key=str) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for one, many in zip(*results):
+        assert len(one) == len(many)
+        for a, b in zip(one, many):
+            assert all(
+                (x is None and y is None) or (isinstance(x, float) and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)) or x == y
+                for x, y in zip(a, b)
+            )
