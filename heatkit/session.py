@@ -17,14 +17,11 @@ STATE_SUBDIR = "heatkit"
 
 
 def state_root(spark: SparkSession) -> str:
-    """The shared folder for job state: ``spark.checkpoint.dir``, else the checkpoint folder
-    set on the context, else ``{spark.sql.warehouse.dir}/heatkit_state``."""
+    """The shared folder for job state: ``{spark.checkpoint.dir}/heatkit``, else
+    ``{spark.sql.warehouse.dir}/heatkit_state``. Both are stable across sessions, so a later
+    session finds what an earlier one stored (unlike the context's RDD checkpoint folder, which
+    gets a fresh random subfolder per context)."""
     ckpt = spark.conf.get("spark.checkpoint.dir", None)
-    if not ckpt:
-        try:
-            ckpt = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            ckpt = None
     if ckpt:
         return f"{ckpt.rstrip('/')}/{STATE_SUBDIR}"
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
