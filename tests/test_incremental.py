@@ -120,3 +120,21 @@ def test_feature_upsert_recomputes_only_touched_heats(spark, scratch):
             assert np.allclose(a.astype(float), b.astype(float), rtol=1e-9, atol=1e-12, equal_nan=True), c
         else:
             assert ((a == b) | (a.isna() & b.isna())).all(), c
+
+
+def test_blow_totals_and_gas_snapshot_streams_restart(spark, scratch):
+    root = data_dir("odd")
+    blow_df = blow_intervals(HeatSources(spark, root).chronom)
+    for table, start, result, sql in (
+        ("produv", streams.start_blow_signal_totals, streams.blow_signal_totals_result, streams.STREAM_BLOW_SIGNAL_TOTALS_SQL),
+        ("gas", streams.start_gas_last_snapshot, streams.gas_last_snapshot_result, streams.STREAM_GAS_LAST_SNAPSHOT_SQL),
+    ):
+        staging, source = os.path.join(scratch, f"{table}_staging2"), os.path.join(scratch, f"{table}_stream2")
+        os.makedirs(source)
+        files = _split_file(os.path.join(root, f"{table}.parquet"), staging, 5)
+        paths = StreamPaths(os.path.join(scratch, f"{table}_stream2_work"))
+        for part in (files[:2], files[2:]):
+            for f in part:
+                os.rename(f, os.path.join(source, os.path.basename(f)))
+            run_available(start(spark, source, blow_df, paths, max_files_per_trigger=2))
+        assert_same(result(spark, paths), sql, root)
