@@ -82,3 +82,16 @@ def test_model_store_is_reused(spark, scratch, bundle):
     a = {r.NPLV: (r.TST_pred, r.C_pred) for r in models.predictions_of(again).collect()}
     b = {r.NPLV: (r.TST_pred, r.C_pred) for r in models.predictions_of(bundle).collect()}
     assert a == b
+
+
+def test_grade_errors_add_up_to_the_holdout_error(spark, bundle):
+    from heatkit.plans.models import _LOADED
+
+    assert _LOADED
+    by_grade = models.holdout_error_by_grade(spark, data_dir("sf0.01")).collect()
+    overall = {r.target: r for r in models.error_report_of(bundle).collect() if r.split == "holdout"}
+    for t in ("TST", "C"):
+        rows = [r for r in by_grade if r.target == t]
+        n = sum(r.n_rows for r in rows)
+        assert n == overall[t].n_rows
+        assert math.isclose(sum(r.mae * r.n_rows for r in rows) / n, overall[t].mae, rel_tol=1e-9)
