@@ -9,8 +9,10 @@ files are in ascending order of the document id.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
+import string
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -30,6 +32,7 @@ from heatkit.llm.storage import (
     dictionary_of,
     frames,
     read_files,
+    sampled,
     skippable,
     trained_dictionary,
     write_blocks,
@@ -38,22 +41,26 @@ from heatkit.session import materialize
 
 END_ID = 2
 DICTIONARY_BYTES = 64 << 10
-#: Documents that the dictionary is trained on: those with the smallest hashes of their id.
+#: Documents, about, that the dictionary is trained on, picked by a hash of their id.
 DICTIONARY_DOCUMENTS = 1000
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
 #: A word that the tokenizer turns into one id, put between words that are encoded together.
 SEPARATOR = "\x00"
 
 
+@functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer: bytes) -> Callable[[list[str]], list[np.ndarray]]:
     """Encodes texts by their words, keeping the ids of words already seen.
 
     Holds for tokenizers that drop white space and never merge across it. Each distinct word is
-    encoded once, together with others between separators."""
+    encoded once, together with others between separators. A Python worker keeps the encoder, and
+    so its words, from one task to the next."""
     model = Tokenizer.from_str(tokenizer.decode())
     model.encode_special_tokens = False
     separator = model.encode(SEPARATOR, add_special_tokens=False).ids
     assert len(separator) == 1, "the tokenizer gives the separator several ids"
+    letters = [model.encode(x, add_special_tokens=False).ids for x in (string.ascii_letters.upper(), string.ascii_letters.lower())]
+    folded = letters[0] == letters[1]
     known: dict[bytes, bytes] = {}
 
     def learn(words: list[bytes]) -> None:
@@ -69,7 +76,7 @@ def word_encoder(tokenizer: bytes) -> Callable[[list[str]], list[np.ndarray]]:
             known[w] = np.array(model.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        split = [t.encode().split() for t in texts]
+        split = [(t.encode().lower() if folded else t.encode()).split() for t in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
         learn(list(set().union(*split).difference(known)))
@@ -93,7 +100,7 @@ def write_token_archive(docs: DataFrame, tokenizer_file: str, end_id: int = END_
     spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with open(tokenizer_file, "rb") as f:
         tokenizer = f.read()
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCUMENTS).select("text")
+    sample = sampled(docs, "doc_id", DICTIONARY_DOCUMENTS).select("text")
     texts = [r[0] or "" for r in sample.collect()]
     narrow = Tokenizer.from_str(tokenizer.decode()).get_vocab_size() <= 1 << 16 and end_id < 1 << 16
     kind = "<u2" if narrow else "<u4"

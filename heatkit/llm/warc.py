@@ -25,13 +25,14 @@ from heatkit.llm.storage import (
     dictionary_of,
     frames,
     read_files,
+    sampled,
     skippable,
     trained_dictionary,
     write_blocks,
 )
 
 DICTIONARY_BYTES = 64 << 10
-#: Pages that the dictionary is trained on: those with the smallest hashes of their id.
+#: Pages, about, that the dictionary is trained on, picked by a hash of their id.
 DICTIONARY_PAGES = 1000
 PAGE_URN = "urn:x-page:"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -86,7 +87,7 @@ def write_warc(pages: DataFrame, least_bytes: int = 0) -> str:
     folder without records."""
     pages = pages.select("page_id", "url", "html")
     date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
-    sample = pages.orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES).collect()
+    sample = sampled(pages, "page_id", DICTIONARY_PAGES).collect()
     records = [page_record(r["page_id"], r["url"], (r["html"] or "").encode(), None, date) for r in sample]
     dictionary = trained_dictionary(records, DICTIONARY_BYTES)
 
