@@ -133,13 +133,16 @@ def build_index(texts: list[str | None], labels: list[int], ids: list[int]) -> E
     return ExampleIndex(wanted, term_of, idf, starts, example, weight, most.reshape(len(terms), blocks), label, np.array(ids, "i8"), prior)
 
 
-def fit_toxicity(labelled: DataFrame) -> ExampleIndex:
-    """Indexes about ``EXAMPLES_PER_CLASS`` rows of each class of ``labelled`` (``doc_id``,
-    ``text``, ``toxic``), picked by a hash of the id. Rows without an id or a label are skipped."""
-    labelled = labelled.select("doc_id", "text", "toxic").where("doc_id is not null and toxic is not null")
-    sizes = labelled.groupBy("toxic").count().withColumnRenamed("toxic", "of")
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
+    """Indexes texts of ``docs`` (``doc_id``, ``text``) with about ``EXAMPLES_PER_CLASS`` labels of
+    each class of ``labels`` (``doc_id``, ``toxic``), picked by a hash of the id. Rows without an id
+    or a label are skipped."""
+    labels = labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null")
+    sizes = labels.groupBy("toxic").count().withColumnRenamed("toxic", "of")
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count") < 1_000_000 * EXAMPLES_PER_CLASS
-    rows = labelled.join(F.broadcast(sizes), F.col("toxic") == F.col("of")).where(picked).select("doc_id", "text", "toxic").collect()
+    examples = labels.join(F.broadcast(sizes), F.col("toxic") == F.col("of")).where(picked).select("doc_id", "toxic")
+    # The number of examples is bounded, so their labels go to the texts.
+    rows = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id").collect()
     rows.sort(key=lambda r: (r["toxic"], r["doc_id"]))
     return build_index([r["text"] for r in rows], [int(r["toxic"] > 0) for r in rows], [r["doc_id"] for r in rows])
 
@@ -165,6 +168,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    index = fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    index = fit_toxicity(docs, labels.where(~held_out))
     scored = score_toxicity(docs, index)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
