@@ -36,6 +36,8 @@ SIMILARITY = 75
 RARE = 16
 #: Larger groups are compared in pairs of blocks of this many documents.
 BLOCK = 8192
+#: Up to this many ids go to all executors; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -116,9 +118,12 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
     """Pairs of ``node`` and the smallest node with the same index key, from ``node``, ``n`` and
     ``shingles`` (array)."""
     spare = F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100)
-    held = sets.select("node", "n", F.explode("shingles").alias("shingle"))
+    held = sets.select("node", F.explode("shingles").alias("shingle")).repartition("shingle")
     common = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("least")).where("holders > 1")
-    ranked = held.join(common, "shingle").groupBy("node", "n").agg(
+    # A partner is among these nodes and has all but the spare ones of a node's shingles.
+    shared = held.join(common.select("shingle"), "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("shared"))
+    likely = sets.select("node", "n").join(shared, "node").where(F.col("shared") >= F.col("n") - spare).select("node", "n")
+    ranked = held.join(common, "shingle").join(likely, "node").groupBy("node", "n").agg(
         F.sort_array(F.collect_list(F.struct((F.col("holders") > RARE).alias("frequent"), "shingle", "least"))).alias("s")
     )
     ranked = materialize(ranked)
@@ -170,7 +175,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         columns = [pa.array([_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
         return pa.RecordBatch.from_arrays([*columns, pa.array([s.view("i8") for s in sets], pa.list_(pa.int64()))], ["node", "n", "shingles"])
 
-    texts = docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    ids = chosen.select("doc_id")
+    texts = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
     sets = materialize(_mapped(texts, "node long, n long, shingles array<long>", whole).where("n > 0").dropDuplicates(["node"]))
     groups = connected(candidate_edges(sets))
     grouped = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
