@@ -17,7 +17,7 @@ def connected(edges: DataFrame) -> DataFrame:
     smaller ones, to the smallest neighbour. The edges never become more than they were, and
     all are stars after about as many rounds as the logarithm of the longest path."""
     a, b = edges.columns
-    edges = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node > root").distinct()
+    edges = materialize(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node > root").distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
