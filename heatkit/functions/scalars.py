@@ -25,9 +25,16 @@ def ntz(value: str | datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def micros_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` of two TIMESTAMP_NTZ in whole microseconds. Subtraction keeps to the
+    written times, whereas ``timestamp_diff`` converts them through the session zone."""
+    seconds = (later - earlier).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(MICROS_PER_SECOND)).cast("long")
+
+
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", ntz(_EPOCH), F.col(ts) if isinstance(ts, str) else ts)
+    return micros_between(F.col(ts) if isinstance(ts, str) else ts, ntz(_EPOCH))
 
 
 def from_epoch_micros(us: Column | str) -> Column:
@@ -44,7 +51,7 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in fractional seconds; null if either side is null."""
     later = F.col(later) if isinstance(later, str) else later
     earlier = F.col(earlier) if isinstance(earlier, str) else earlier
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(float(MICROS_PER_SECOND))
+    return micros_between(later, earlier) / F.lit(float(MICROS_PER_SECOND))
 
 
 def floor_seconds(ts: Column | str) -> Column:

@@ -116,8 +116,14 @@ def prior_neighbours(
     return _top_k(scored, key, carry, k, tie_digits)
 
 
+def _significant(value: Column, digits: int) -> Column:
+    """``value`` rounded relative to its own size, so that nearly equal distances tie at any scale."""
+    scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(value))))
+    return F.when(value == 0, F.lit(0.0)).otherwise(F.round(value / scale, digits) * scale)
+
+
 def _top_k(scored: DataFrame, key: str, carry: Sequence[str], k: int, tie_digits: int) -> DataFrame:
-    w = Window.partitionBy("q_key").orderBy(F.round("distance", tie_digits), F.col("c_ord"))
+    w = Window.partitionBy("q_key").orderBy(_significant(F.col("distance"), tie_digits), F.col("c_ord"))
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select(
         F.col("q_key").alias(key),

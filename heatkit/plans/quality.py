@@ -27,7 +27,9 @@ def _key_text(cols: list[str], df: DataFrame) -> F.Column:
     for c in cols:
         dtype = df.schema[c].dataType.simpleString()
         if dtype.startswith("timestamp"):
-            parts.append(F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+            # the written time with six decimals; date_format would go through the session zone
+            text = F.col(c).cast("string")
+            parts.append(F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0"))
         else:
             parts.append(F.col(c).cast("string"))
     return F.concat_ws("|", *parts)
