@@ -124,38 +124,67 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
     shared = held.join(common.select("shingle"), "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("shared"))
     likely = sets.select("node", "n").join(shared, "node").where(F.col("shared") >= F.col("n") - spare).select("node", "n")
     ranked = held.join(common, "shingle").join(likely, "node").groupBy("node", "n").agg(
-        F.sort_array(F.collect_list(F.struct((F.col("holders") > RARE).alias("frequent"), "shingle", "least"))).alias("s")
+        F.sort_array(F.collect_list(F.struct("holders", "shingle", "least"))).alias("s")
     )
     ranked = materialize(ranked)
-    rare = ranked.select("node", F.explode(F.slice("s", F.lit(1), (spare + 1).cast("int"))).alias("e")).where("not e.frequent")
-    frequent = F.filter("s", lambda e: e["frequent"])
-    pairs = F.zip_with(F.slice(frequent, F.lit(1), F.size(frequent) - 1), F.slice(frequent, F.lit(2), F.size(frequent)), lambda x, y: F.xxhash64(x["shingle"], y["shingle"]))
-    dense = ranked.where((F.size(frequent) >= F.col("n") - spare) & (F.size(frequent) > 1)).select("node", F.explode(pairs).alias("pair"))
+    # Shingles without another holder are the rarest and fill the first places of the prefix.
+    places = (spare + 1 - F.col("n") + F.size("s")).cast("int")
+    rare = ranked.select("node", F.explode(F.slice("s", F.lit(1), places)).alias("e")).where(F.col("e.holders") <= RARE)
+    frequent = F.filter("s", lambda e: e["holders"] > RARE)
+    # Partners differ in few shingles, each of which parts one pair at most or moves it by one place:
+    # by half of a node's shingles in all, and by two less for each that isn't frequent.
+    width = (F.floor(F.col("n") / 2) + 1 - 2 * (F.col("n") - F.size("f"))).cast("int")
+    width = F.least(F.greatest(width, F.lit(1)), F.size("f") - 1)
+    pairs = F.zip_with(F.slice("f", F.lit(1), width), F.slice("f", F.lit(2), width), lambda x, y: F.xxhash64(x["shingle"], y["shingle"]))
+    dense = ranked.select("node", "n", frequent.alias("f")).where((F.size("f") >= F.col("n") - spare) & (F.size("f") > 1))
+    dense = dense.select("node", F.explode(pairs).alias("pair"))
     least = dense.groupBy("pair").agg(F.min("node").alias("least"), F.count("*").alias("holders")).where("holders > 1")
     return rare.select("node", "e.least").unionByName(dense.join(least, "pair").select("node", "least")).where("node <> least").distinct()
 
 
 def linked(nodes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
-    """For each node of a group, the smallest node that it is connected with by links."""
+    """For each node of a group, the smallest node that it is connected with by links. A document is
+    compared with those that share one of its rarest shingles within the group."""
     sizes = np.array([len(s) for s in sets])
     words, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.append(0, np.cumsum(sizes)[:-1])
+    starts = np.append(0, np.cumsum(sizes))
+    owner = np.repeat(np.arange(len(nodes)), sizes)
+    by_rarity = np.lexsort((flat, np.bincount(flat)[flat], owner))
+    prefix = by_rarity[np.arange(len(flat)) - starts[owner] <= _spare(sizes)[owner]]
+    prefix_starts = np.append(0, np.cumsum(_spare(sizes) + 1))
+    by_word = prefix[np.argsort(flat[prefix], kind="stable")]
+    holders, edges = owner[by_word], np.searchsorted(flat[by_word], np.arange(len(words) + 1))
     label, waiting = np.arange(len(nodes)), np.ones(len(nodes), bool)
+    own = np.zeros(len(words), "i8")
     while True:
-        groups, counts = np.unique(label[waiting], return_counts=True)
+        counts = np.bincount(label[waiting], minlength=len(nodes))
+        groups = np.flatnonzero(counts)
         if len(groups) < 2:
             break
         # Any pair of documents not yet compared would be in the largest group at the end.
-        i = int(np.flatnonzero(waiting & (label == groups[np.argmin(counts)]))[0])
+        i = int(np.flatnonzero(waiting & (label == groups[np.argmin(counts[groups])]))[0])
         waiting[i] = False
-        own = np.zeros(len(words), "i8")
-        own[flat[starts[i] : starts[i] + sizes[i]]] = 1
-        shared = np.add.reduceat(own[flat], starts)
-        links = 100 * shared >= SIMILARITY * (sizes + sizes[i] - shared)
-        label[np.isin(label, label[links])] = label[i]
-    least = np.full(len(nodes), np.iinfo("i8").max)
-    np.minimum.at(least, label, nodes)
-    return least[label]
+        rare = flat[prefix[prefix_starts[i] : prefix_starts[i + 1]]]
+        common = np.bincount(np.concatenate([holders[edges[w] : edges[w + 1]] for w in rare]), minlength=len(nodes))
+        others = np.flatnonzero((common > 0) & (label != label[i]))
+        others = others[np.argsort(-common[others], kind="stable")]
+        least, most = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+        others = others[100 * least >= SIMILARITY * most]
+        own[flat[starts[i] : starts[i + 1]]] = 1
+        width = 32
+        # The likeliest come first: one link spares the comparison with all that it connects.
+        while len(others := others[label[others] != label[i]]):
+            part, others, width = others[:width], others[width:], width * 8
+            ends = np.cumsum(sizes[part])
+            held = np.arange(ends[-1]) + np.repeat(starts[part] - ends + sizes[part], sizes[part])
+            shared = np.add.reduceat(own[flat[held]], ends - sizes[part])
+            links = part[100 * shared >= SIMILARITY * (sizes[part] + sizes[i] - shared)]
+            if len(links):
+                label[np.isin(label, label[links])] = label[i]
+        own[flat[starts[i] : starts[i + 1]]] = 0
+    smallest = np.full(len(nodes), np.iinfo("i8").max)
+    np.minimum.at(smallest, label, nodes)
+    return smallest[label]
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
