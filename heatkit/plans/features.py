@@ -27,7 +27,7 @@ from heatkit.plans.gas import (
     minute_partials,
     minute_temperatures_from,
 )
-from heatkit.plans.materials import additions_until_end, additives_by_type, mass_balance_of, scrap_by_type
+from heatkit.plans.materials import additions_until_end, additives_by_type, mass_balance_columns, scrap_by_type
 from heatkit.plans.metadata import earliest_metadata, grade_vocabulary_of, iron_block, metadata_block
 from heatkit.plans.oplog import operation_counts_wide, pre_blow_block
 from heatkit.session import materialize
@@ -119,9 +119,8 @@ def feature_table_of(
     if include_gap:
         blocks.insert(1, time_since_last_of(firsts, sp.select(KEY, "split")))
     table = attach_blocks(sp, blocks, KEY)
-    mass = mass_balance_of(table.select(KEY, "VES", "VDL_SUM", "VDSYP_SUM"))
-    table = table.join(mass, KEY, "left").withColumn(
-        "MAIN_FURMA", main_lance_of("T_furmy_1_mean_gas", "T_furmy_2_mean_gas")
+    table = table.withColumns(
+        mass_balance_columns() | {"MAIN_FURMA": main_lance_of("T_furmy_1_mean_gas", "T_furmy_2_mean_gas")}
     )
     return table, vocab
 

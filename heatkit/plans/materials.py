@@ -3,7 +3,7 @@ shares, and the iron mass balance."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatkit.functions.scalars import prefix_code, safe_div
@@ -52,18 +52,17 @@ def additive_block(additions: DataFrame) -> DataFrame:
     return composition_wide(additives_by_type(additions), KEY, "VDSYP", ADDITIVE_NAMES, "", "VDSYP_SUM")
 
 
-def mass_balance_of(rows: DataFrame) -> DataFrame:
+def mass_balance_columns() -> dict[str, Column]:
     """Iron weight ``VES`` over and plus the scrap and additive totals; null operands and zero
     divisors give null."""
     ves, lom, sip = F.col("VES"), F.col("VDL_SUM"), F.col("VDSYP_SUM")
-    return rows.select(
-        KEY,
-        safe_div(ves, lom).alias("VES_CHUGUN_REL_LOM"),
-        safe_div(ves, sip).alias("VES_CHUGUN_REL_SIP"),
-        (ves + lom).alias("VES_CHUGUN_SUM_LOM"),
-        (ves + sip).alias("VES_CHUGUN_SUM_SIP"),
-        (ves + sip + lom).alias("VES_CHUGUN_SUM_SIP_LOM"),
-    )
+    return {
+        "VES_CHUGUN_REL_LOM": safe_div(ves, lom),
+        "VES_CHUGUN_REL_SIP": safe_div(ves, sip),
+        "VES_CHUGUN_SUM_LOM": ves + lom,
+        "VES_CHUGUN_SUM_SIP": ves + sip,
+        "VES_CHUGUN_SUM_SIP_LOM": ves + sip + lom,
+    }
 
 
 # ---------------------------------------------------------------- jobs
@@ -108,7 +107,7 @@ def mass_balance(spark: SparkSession, root: str) -> DataFrame:
     scrap = scrap_block(src.lom).select(KEY, "VDL_SUM")
     adds = additive_block(additions_until_end(src.sip, blow_intervals(src.chronom))).select(KEY, "VDSYP_SUM")
     rows = on_spine(src, src.chugun.select(KEY, "VES")).join(scrap, KEY, "left").join(adds, KEY, "left")
-    return mass_balance_of(rows)
+    return rows.select(KEY, *[c.alias(name) for name, c in mass_balance_columns().items()])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

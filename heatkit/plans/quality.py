@@ -166,14 +166,16 @@ def ordered_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     return holdout_split_of(HeatSources(spark, root).heat_target)
 
 
-def load_heat_sources(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Reads the nine tables by column name with declared types, reports validations, and
+def load_heat_sources(
+    spark: SparkSession, root: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Reads the nine tables (``fmt``: parquet or csv) by column name with declared types, reports validations, and
     writes one typed Parquet copy per table (rows with a null heat number rejected) into a new
     run folder under ``out_dir`` (default: a folder under the session's checkpoint directory);
     nothing that exists is overwritten. Returns one row
     per table with its input rows and distinct heats."""
     target = new_run_dir(out_dir or state_path(spark, "typed_sources"))
-    raw = {t: read_raw(spark, root, t) for t in TABLES}
+    raw = {t: read_raw(spark, root, t, fmt) for t in TABLES}
     for t, df in raw.items():
         df.where(F.col(KEY).isNotNull()).write.mode("errorifexists").parquet(f"{target}/{t}.parquet")
     src = HeatSources(spark, target)

@@ -3,7 +3,7 @@
 Jobs that persist something (models, upsert tables, stream checkpoints, typed copies) write
 under the cluster's checkpoint folder, ``spark.checkpoint.dir``, which on a cluster names
 shared storage that outlives any executor. When it is unset the session's warehouse folder
-is used instead; neither is ever a machine-local temporary folder chosen here.
+is used instead, unless that is a local folder on a cluster, which is an error.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ def state_root(spark: SparkSession) -> str:
     if ckpt:
         return f"{ckpt.rstrip('/')}/{STATE_SUBDIR}"
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    one_machine = spark.sparkContext.master.split("[")[0] == "local"
+    if not one_machine and warehouse.startswith(("file:", "/")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return f"{warehouse.rstrip('/')}/{STATE_SUBDIR}_state"
 
 

@@ -5,7 +5,9 @@ import math
 
 import pytest
 
+from heatkit.operators.models import BoostSettings, fit_fixed
 from heatkit.plans import blow, features, gas, models, similar
+from heatkit.sources.tables import TABLES
 from tests.conftest import data_dir
 
 
@@ -37,6 +39,32 @@ def test_predictions_are_finite_and_one_per_heat(spark, bundle):
     assert all(math.isfinite(r.TST_pred) and math.isfinite(r.C_pred) for r in rows)
 
 
+def test_importances_are_shares_of_every_input(spark, bundle):
+    for tm in bundle.targets.values():
+        shares = dict(tm.holdout_model.importances())
+        assert list(shares) == tm.features and math.isclose(sum(shares.values()), 1.0)
+
+
+def test_categories_split_with_fewer_rows_than_codes(spark):
+    rows = spark.createDataFrame([(1, 10.0), (1, 10.0), (3, 0.0), (None, 0.0)], "kind int, y double")
+    settings = BoostSettings(max_trees=3, max_depth=2, categorical={"kind": [3, 1, 4, 5, 9, 2, 6]})
+    fitted = fit_fixed(rows, ["kind"], "y", 3, settings)
+    by_kind = {r.kind: r.prediction for r in fitted.predict(rows).collect()}
+    assert by_kind[1] > by_kind[3] and by_kind[3] == by_kind[None]
+    assert fitted.importances() == [("kind", 1.0)]
+
+
+def test_changed_partition_files_change_the_fingerprint(spark, scratch):
+    folder = f"{scratch}/partitioned"
+    for name in TABLES:
+        spark.range(1).write.parquet(f"{folder}/{name}.parquet/part=1")
+    of = lambda: models._fingerprint(spark, folder, models.default_settings(), "exact")
+    before = of()
+    assert of() == before
+    spark.range(5).write.mode("append").parquet(f"{folder}/gas.parquet/part=1")
+    assert of() != before
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -1,9 +1,13 @@
 """Tables read by column name with declared types, from Parquet or CSV, in any column order."""
 
 import os
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
+from heatkit.plans.quality import load_heat_sources
+from heatkit.session import state_root
 from heatkit.sources.tables import SCHEMAS, read_csv_indexed, read_table, write_csv
 from tests.conftest import data_dir
 
@@ -31,3 +35,23 @@ def test_extra_columns_are_ignored_and_null_keys_rejected(spark, scratch):
     got = read_table(spark, folder, "heat_target")
     assert got.columns == ["NPLV", "TST", "C"]
     assert got.exceptAll(spine).count() == 0 and got.count() == spine.count()
+
+
+def test_sources_load_from_csv(spark, scratch):
+    root, folder = data_dir("sf0.001"), os.path.join(scratch, "as_csv")
+    for name in SCHEMAS:
+        write_csv(read_table(spark, root, name), os.path.join(folder, f"{name}.csv"))
+    got = load_heat_sources(spark, folder, os.path.join(scratch, "from_csv"), fmt="csv").collect()
+    assert sorted(got) == sorted(load_heat_sources(spark, root, os.path.join(scratch, "from_parquet")).collect())
+
+
+def test_state_needs_a_shared_folder_on_a_cluster():
+    settings = {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)))
+    session.sparkContext = SimpleNamespace(master="local[4]")
+    assert state_root(session).startswith("file:/home/me/spark-warehouse/")
+    session.sparkContext.master = "spark://host:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        state_root(session)
+    settings["spark.checkpoint.dir"] = "/shared"
+    assert state_root(session).startswith("/shared/")
