@@ -1,10 +1,12 @@
 """The corpus operators against brute force and round trips, on small made-up texts with odd rows."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -119,6 +121,30 @@ def test_sampled_pieces_repeat_and_decode(docs, texts):
     assert decoded == {i: t or "" for i, t in texts.items()}
 
 
+def test_sampled_pieces_follow_the_model():
+    with open(sampled_pieces.default_model(), "rb") as f:
+        lattice = sampled_pieces.PieceLattice(f.read())
+    weight = {i: math.exp(lattice.logs[i]) for i in range(len(lattice.logs))}
+    # Ids 3 to 258 spell single bytes.
+    piece_of = {b.decode(): i for i, b in enumerate(lattice.bytes_of) if b and b.isascii() and i not in range(3, 259)}
+
+    def cuts(word):
+        if not word:
+            return [((), 1.0)]
+        heads = [word[:n] for n in range(1, len(word) + 1) if word[:n] in piece_of]
+        return [((piece_of[h], *rest), weight[piece_of[h]] * w) for h in heads for rest, w in cuts(word[len(h) :])]
+
+    expected = dict(cuts(" then"))
+    total, n = sum(expected.values()), 40_000
+    seeds = np.arange(n).astype("u8")
+    found = Counter(tuple(ids.tolist()) for ids in lattice.encode(["then"] * n, seeds))
+    assert set(found) <= set(expected) and len(found) > 1
+    assert all(abs(found[ids] / n - w / total) < 0.015 for ids, w in expected.items())
+    # Other words in the batch don't change a draw.
+    mixed = lattice.encode(["other words"] * 7 + ["then"] * 9, np.arange(16).astype("u8"))[7:]
+    assert [m.tolist() for m in mixed] == [a.tolist() for a in lattice.encode(["then"] * 16, np.arange(16).astype("u8"))[7:]]
+
+
 def test_token_archive_round_trip(spark, docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     model, start, expected = Tokenizer.from_file(file), 0, []
