@@ -23,6 +23,8 @@ WINDOW = 100
 #: Bytes by which suffixes are put into buckets: a power of two.
 GRAM = 32
 CHUNK = 4 << 20
+#: Contexts that a task remembers to recognise whole repeats before they are shuffled.
+KNOWN = 200_000
 POSITION_BITS = np.uint64((1 << 23) - 1)
 
 
@@ -97,22 +99,41 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     samples = repeated_samples(docs).groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last")).alias("samples"))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Documents come by id, so a context seen before repeats as a whole. It needs no comparison and
+        # goes without its bytes, to any bucket; a passage of very many documents stays a small bucket.
+        seen: set[bytes] = set()
         for batch in batches:
             for doc_id, text, samples in zip(*batch.columns, strict=True):
-                data, rows = text.as_py().encode(), samples.as_py()
+                data, rows = text.as_py().encode(), []
+                for first, last, gram in sorted((r["first"], r["last"], r["gram"]) for r in samples.as_py()):
+                    context = data[first : last + WINDOW]
+                    if len(context) < WINDOW:
+                        continue  # sampled from another row with this id
+                    known = context in seen
+                    seen.add(context)
+                    bucket = hash((doc_id.as_py(), first)) if known else gram
+                    rows.append((bucket, first, first + len(context), None if known else context))
+                if len(seen) > KNOWN:
+                    seen.clear()
+                grams, firsts, stops, found = zip(*rows, strict=True) if rows else ((),) * 4
                 columns = [
-                    pa.array([r["gram"] for r in rows], pa.int64()),
+                    pa.array(grams, pa.int64()),
                     pa.array([doc_id.as_py()] * len(rows), pa.int64()),
-                    pa.array([r["first"] for r in rows], pa.int32()),
-                    pa.array([data[r["first"] : r["last"] + WINDOW] for r in rows], pa.binary()),
+                    pa.array(firsts, pa.int32()),
+                    pa.array(stops, pa.int32()),
+                    pa.array(found, pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["gram", "doc_id", "first", "context"])
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "doc_id", "first", "stop", "context"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, seen = None, set()
         for batch in batches:
             ids, spans = [], []
-            for gram, doc_id, first, context in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for gram, doc_id, first, stop, context in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if context is None:
+                    ids.append(doc_id)
+                    spans.append({"start": first, "end": stop})
+                    continue
                 if gram != bucket:
                     bucket, seen = gram, set()
                 windows = [context[i : i + WINDOW] for i in range(len(context) - WINDOW + 1)]
@@ -128,7 +149,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(spans, kind)], ["doc_id", "span"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null").join(samples, "doc_id")
-    rows = texts.mapInArrow(contexts, "gram long, doc_id long, first int, context binary")
+    rows = texts.sortWithinPartitions("doc_id").mapInArrow(contexts, "gram long, doc_id long, first int, stop int, context binary")
     ordered = rows.repartition("gram").sortWithinPartitions("gram", "doc_id", "first")
     found = ordered.mapInArrow(compare, "doc_id long, span struct<start:int,end:int>")
     return found.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
@@ -149,7 +170,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             columns: list[list] = [[] for _ in names]
             for doc_id, text, found in zip(*batch.columns, strict=True):
                 data = (text.as_py() or "").encode()
-                gone = [(a, min(b, len(data))) for a, b in merged([(s["start"], s["end"]) for s in found.as_py() or []])]
+                gone = [(a, min(b, len(data))) for a, b in merged([(s["start"], s["end"]) for s in found.as_py() or []]) if a < len(data)]
                 digest, at = hashlib.sha256(), 0
                 for start, end in gone:
                     digest.update(data[at:start])

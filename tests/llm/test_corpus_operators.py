@@ -75,6 +75,15 @@ def test_repeated_passages_equal_a_scan_of_all_windows(docs, texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == expected
 
 
+def test_repeated_passages_with_rows_that_share_an_id(spark):
+    known, own = " ".join(prose(21, 60)), " ".join(prose(22, 80))
+    rows = [(1, known), (2, f"{own} {known}"), (2, "short"), (2, ""), (None, known)]
+    found = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_bytes): r.n_removed for r in found} == {
+        (1, len(known)): 0, (2, len(own) + 1 + len(known)): len(known), (2, 5): 0, (2, 0): 0, (None, len(known)): 0
+    }
+
+
 def test_fm_index_finds_every_occurrence():
     rng = np.random.default_rng(5)
     text = rng.integers(1, 6, 400)
