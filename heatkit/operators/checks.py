@@ -26,11 +26,6 @@ def shared_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     return a.select(key).intersect(b.select(key))
 
 
-def keys_missing_from(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Distinct key values of ``left`` that ``right`` lacks."""
-    return left.select(key).distinct().join(right.select(key).distinct(), key, "left_anti")
-
-
 def values_not_in(test: DataFrame, train: DataFrame, col: str) -> DataFrame:
     """Values of ``test[col]`` (null excluded) that ``train[col]`` never has, with row counts."""
     vocab = train.select(col).where(F.col(col).isNotNull()).distinct()
@@ -42,13 +37,6 @@ def values_not_in(test: DataFrame, train: DataFrame, col: str) -> DataFrame:
     )
 
 
-def row_count_mismatch(df: DataFrame, spine: DataFrame) -> DataFrame:
-    """One row (``n_rows``, ``n_spine``) when the two row counts differ, else no rows."""
-    n_spine = spine.count()
-    a = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    return a.withColumn("n_spine", F.lit(n_spine)).where(F.col("n_rows") != F.col("n_spine"))
-
-
 def require_empty(violations: DataFrame, what: str) -> None:
     """Raises ``DataCheckError`` with a few examples if ``violations`` has rows."""
     sample = violations.limit(5).collect()

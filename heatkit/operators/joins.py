@@ -46,11 +46,6 @@ def clip_to_cutoff(
     )
 
 
-def attach(rows: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Adds the columns of a dimension that is unique on ``key`` to detail rows."""
-    return rows.join(dim, on=key, how=how)
-
-
 def attach_blocks(spine: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
     """Left-joins per-key feature blocks, each unique on ``key``, onto a spine.
 

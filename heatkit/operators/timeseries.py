@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatkit.functions.scalars import MICROS_PER_SECOND, epoch_micros, floor_seconds, from_epoch_seconds
+from heatkit.functions.scalars import MICROS_PER_SECOND, epoch_micros, from_epoch_seconds
 
 
 def resample_linear(
@@ -100,23 +100,3 @@ def gap_stats(samples: DataFrame, key: str, t: str) -> DataFrame:
         F.max("_step").alias("max_gap_seconds"),
         F.count(F.when(F.pmod(F.col("_us"), F.lit(MICROS_PER_SECOND)) != 0, 1)).alias("n_off_second"),
     )
-
-
-def first_last_by_time(df: DataFrame, key: str, t: str, cols: Sequence[str], suffix_first: str, suffix_last: str) -> DataFrame:
-    """Per key, the values of ``cols`` at the earliest and at the latest ``t`` (unique per key),
-    nulls kept: ``min_by`` / ``max_by`` over a struct, so one aggregation serves all columns."""
-    packed = F.struct(*[F.col(c) for c in cols])
-    agg = df.groupBy(key).agg(F.min_by(packed, F.col(t)).alias("_first"), F.max_by(packed, F.col(t)).alias("_last"))
-    out = [F.col(key)]
-    for c in cols:
-        if suffix_first is not None:
-            out.append(F.col(f"_first.{c}").alias(f"{c}{suffix_first}"))
-    for c in cols:
-        if suffix_last is not None:
-            out.append(F.col(f"_last.{c}").alias(f"{c}{suffix_last}"))
-    return agg.select(*out)
-
-
-def floor_second_bounds(df: DataFrame, key: str, t: str) -> DataFrame:
-    """Per key, the first and last whole seconds ``_lo`` and ``_hi`` of its samples."""
-    return df.groupBy(key).agg(F.min(floor_seconds(t)).alias("_lo"), F.max(floor_seconds(t)).alias("_hi"))
