@@ -3,8 +3,8 @@
 Interval tables (one row per key) are joined to detail rows on the key, with the time bounds
 as extra join conditions. The key equality keeps the join an equi-join (hash or sort-merge,
 or broadcast when adaptive execution measures the interval side as small), never a nested
-loop. A key that holds a large share of the detail rows is split by adaptive skew-join handling,
-which supports the inner, left-semi and left-outer joins used here.
+loop. Adaptive skew-join handling can split a key that holds a large share of the detail rows, unless a
+window over the same key feeds the join.
 """
 
 from __future__ import annotations
