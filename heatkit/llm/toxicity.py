@@ -1,16 +1,17 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over character five-grams that labelled toxic texts hold markedly more
-often than others. An inverted index over the examples keeps each gram's largest weight per block of
-examples; a search reads blocks in the order of the similarity they could reach and stops when no
-further block can beat the neighbours found, so the neighbours are exact. They vote with their
-similarity, and are returned as evidence.
+Texts are TF-IDF vectors over all their character five-grams. A gram weighs more the more often toxic
+examples hold it than others do, as a few words make a text toxic whatever its subject; none weighs
+nothing. A text is compared with every example: through a matrix for the most frequent grams and
+through postings for all others, so the neighbours are exact. They vote with their similarity, and
+are returned as evidence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 EXAMPLES_PER_CLASS = 4000
 GRAM = 5
 BUCKETS = 1 << 20
-#: A gram is telling when its share of toxic texts is this many times that of the others.
-LEAST_RATIO = 8.0
 NEIGHBOURS = 15
-BLOCK = 64
+#: So many of the most frequent grams are a matrix of grams and examples; the others have postings.
+FREQUENT = 6144
+#: Texts that are compared at a time.
+BATCH = 128
 #: Weight of the examples' overall share of toxic texts against the neighbours' votes.
 PRIOR_WEIGHT = 0.5
 CHUNK = 1 << 20
@@ -32,9 +34,8 @@ CHUNK = 1 << 20
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
-def grams(text: str | None, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed five-grams of the whole text and their counts; with ``wanted``, only grams for
-    which it is true."""
+def grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed five-grams of the whole text and their counts."""
     data = b" " + b" ".join((text or "").encode().translate(LETTERS).split()) + b" "
     found = []
     for at in range(0, len(data) - GRAM + 1, CHUNK):
@@ -43,108 +44,114 @@ def grams(text: str | None, wanted: np.ndarray | None = None) -> tuple[np.ndarra
         keys = codes[:n]
         for i in range(1, GRAM):
             keys = keys << np.uint64(8) | codes[i : n + i]
-        keys = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype("i4")
-        found.append(keys if wanted is None else keys[wanted[keys]])
+        found.append((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype("i4"))
     return np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, "i4"), np.empty(0, "i8"))
 
 
 @dataclass
 class ExampleIndex:
-    """Postings of the examples, by gram and example, and the largest weight by gram and block."""
+    """The weight of each gram, its postings (examples and how often they hold it) between its
+    ``starts``, and the length of each example's vector. Weights are worked out where the index is
+    used, as they take several times the room."""
 
-    wanted: np.ndarray
-    term_of: dict[int, int]
     idf: np.ndarray
     starts: np.ndarray
     examples: np.ndarray
-    weights: np.ndarray
-    most: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
     labels: np.ndarray
     ids: np.ndarray
     prior: float
 
+    @cached_property
+    def weighted(self) -> tuple[np.ndarray, ...]:
+        """The row of each frequent gram (else -1) in a matrix of examples' weights, that matrix, and
+        starts, examples and weights of the other grams' postings."""
+        sizes = np.diff(self.starts)
+        most = np.argsort(-sizes, kind="stable")[:FREQUENT]
+        most = most[sizes[most] > 0]
+        row_of, matrix = np.full(BUCKETS, -1, "i4"), np.zeros((len(most), len(self.ids)), "f4")
+        row_of[most] = np.arange(len(most))
+        weights = (1 + np.log(self.counts, dtype="f4")) * np.repeat(self.idf.astype("f4"), sizes) / self.lengths.astype("f4")[self.examples]
+        rows = np.repeat(row_of, sizes)
+        frequent = rows >= 0
+        matrix[rows[frequent], self.examples[frequent]] = weights[frequent]
+        starts = np.append(0, np.cumsum(np.where(row_of < 0, sizes, 0)))
+        return row_of, matrix, starts, self.examples[~frequent].astype("i4"), weights[~frequent]
+
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = grams(text, self.wanted)
-        terms = np.array([self.term_of[k] for k in keys.tolist()], "i8")
+        terms, counts = grams(text)
         weights = (1 + np.log(counts)) * self.idf[terms]
         return terms, weights / max(float(np.linalg.norm(weights)), 1e-9)
 
+    def _nearest(self, texts: list[str | None], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        row_of, matrix, starts, examples, held = self.weighted
+        # Always of the same size, so that sums don't depend on the other texts.
+        vectors, frequent = [self.vector(t) for t in texts], np.zeros((BATCH, len(matrix)), "f4")
+        for i, (terms, weights) in enumerate(vectors):
+            rows = row_of[terms]
+            frequent[i, rows[rows >= 0]] = weights[rows >= 0]
+        for (terms, weights), score in zip(vectors, frequent @ matrix, strict=False):
+            first = starts[terms]
+            sizes = starts[terms + 1] - first
+            ends = np.cumsum(sizes)
+            at = np.repeat(first - ends + sizes, sizes)
+            at += np.arange(len(at))
+            score = score + np.bincount(examples[at], np.repeat(weights, sizes) * held[at], minlength=len(score))
+            least = np.partition(score, -k)[-k] if len(score) > k else 0.0
+            found = np.flatnonzero((score > 0) & (score >= least - 1e-6))
+            found = found[np.lexsort((found, -np.round(score[found], 6)))[:k]]
+            yield found, score[found]
+
     def nearest(self, text: str | None, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples of positive similarity, and their cosines. Ties go to
         the example that comes first."""
-        terms, weights = self.vector(text)
-        if not len(terms):
-            return np.empty(0, "i8"), np.empty(0)
-        bound = weights @ self.most[terms]
-        found, likeness = np.empty(0, "i8"), np.empty(0)
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or (len(found) == k and bound[block] < likeness[-1] - 1e-6):
-                break
-            score = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
-                a, b = self.starts[term, block], self.starts[term, block + 1]
-                score[self.examples[a:b] - block * BLOCK] += weight * self.weights[a:b]
-            own = np.flatnonzero(score)
-            found, likeness = np.append(found, own + block * BLOCK), np.append(likeness, score[own])
-            order = np.lexsort((found, -np.round(likeness, 9)))[:k]
-            found, likeness = found[order], likeness[order]
-        return found, likeness
+        return next(self._nearest([text], k))
+
+    def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """For each text, the probability of the toxic label and the examples that it rests on. A text
+        without a gram of any example has the share of toxic texts."""
+        for at in range(0, len(texts), BATCH):
+            for found, likeness in self._nearest(texts[at : at + BATCH], NEIGHBOURS):
+                votes = likeness
+                toxic = float(votes @ self.labels[found]) + PRIOR_WEIGHT * self.prior
+                yield toxic / (float(votes.sum()) + PRIOR_WEIGHT), self.ids[found].tolist()
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
-        """The probability of the toxic label, and the examples that it rests on. A text without a
-        telling gram has the share of toxic texts among such examples, which the prior holds."""
-        found, likeness = self.nearest(text)
-        votes = float(likeness @ self.labels[found]) if len(found) else 0.0
-        return (votes + PRIOR_WEIGHT * self.prior) / (float(likeness.sum()) + PRIOR_WEIGHT), self.ids[found].tolist()
+        return next(self.scores([text]))
 
 
 def build_index(texts: list[str | None], labels: list[int], ids: list[int]) -> ExampleIndex:
-    """Indexes labelled texts. With one class only there are no telling grams, and every text
-    scores the prior."""
-    label = np.array(labels, "i8")
-    held = [grams(t) for t in texts]
-    toxic, other = np.zeros(BUCKETS, "i4"), np.zeros(BUCKETS, "i4")
+    """Indexes labelled texts. Without texts, every text scores 0."""
+    label, n = np.array(labels, "i8"), len(texts)
+    held = [(keys, counts.astype("i4")) for keys, counts in map(grams, texts)]
+    toxic, other = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for (keys, _), y in zip(held, labels, strict=True):
         (toxic if y else other)[keys] += 1
-    n_toxic, n_other = max(1, int(label.sum())), max(1, int((1 - label).sum()))
-    wanted = (toxic >= max(3, 0.02 * n_toxic)) & ((toxic / n_toxic) > LEAST_RATIO * (other + 0.5) / n_other)
-    terms = np.flatnonzero(wanted)
-    term_of = dict(zip(terms.tolist(), range(len(terms)), strict=True))
-    idf = np.log(1 + len(texts) / (1.0 + toxic[terms] + other[terms]))
-    rows = []
-    for example, (keys, counts) in enumerate(held):
-        keep = wanted[keys]
-        own = np.searchsorted(terms, keys[keep])
-        weights = (1 + np.log(counts[keep])) * idf[own]
-        weights /= max(float(np.linalg.norm(weights)), 1e-9)
-        rows.append((own, np.full(len(own), example), weights))
-    own, example, weight = (np.concatenate([r[i] for r in rows] or [np.empty(0)]) for i in range(3))
-    order = np.lexsort((example, own))
-    own, example, weight = own[order].astype("i8"), example[order].astype("i8"), weight[order]
-    blocks = len(texts) // BLOCK + 1
-    cell = own * blocks + example // BLOCK
-    edges = np.searchsorted(cell, np.arange(len(terms) * blocks + 1))
-    starts = np.stack([edges[i : i + len(terms) * blocks : blocks] for i in range(blocks + 1)], axis=1) if len(terms) else np.zeros((0, blocks + 1), "i8")
-    most = np.zeros(len(terms) * blocks, "f4")
-    np.maximum.at(most, cell, weight.astype("f4"))
-    silent = np.ones(len(texts), bool)
-    silent[example] = False
-    prior = float((label[silent].sum() + 0.1) / (silent.sum() + 1.0))
-    return ExampleIndex(wanted, term_of, idf, starts, example, weight, most.reshape(len(terms), blocks), label, np.array(ids, "i8"), prior)
+    ratio = (toxic + 0.5) / (label.sum() + 1) * (n - label.sum() + 1) / (other + 0.5)
+    idf = np.log(1 + n / (1 + toxic + other)) * np.log2(2 + ratio)
+    lengths = np.array([max(float(np.linalg.norm((1 + np.log(counts)) * idf[keys])), 1e-9) for keys, counts in held])
+    order = np.argsort(np.concatenate([keys for keys, _ in held] or [np.empty(0, "i4")]), kind="stable")
+    examples = np.repeat(np.arange(n, dtype=np.min_scalar_type(n)), [len(keys) for keys, _ in held])[order]
+    counts = np.concatenate([c for _, c in held] or [np.empty(0, "i4")])[order]
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=1)))
+    starts = np.append(0, np.cumsum(toxic + other)).astype("i8")
+    prior = float(label.sum() / max(1, n))
+    return ExampleIndex(idf, starts, examples, counts, lengths, label, np.array(ids, "i8"), prior)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     """Indexes texts of ``docs`` (``doc_id``, ``text``) with about ``EXAMPLES_PER_CLASS`` labels of
     each class of ``labels`` (``doc_id``, ``toxic``), picked by a hash of the id. Rows without an id
     or a label are skipped."""
-    labels = labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null")
+    labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))
     sizes = labels.groupBy("toxic").count().withColumnRenamed("toxic", "of")
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count") < 1_000_000 * EXAMPLES_PER_CLASS
     examples = labels.join(F.broadcast(sizes), F.col("toxic") == F.col("of")).where(picked).select("doc_id", "toxic")
     # The number of examples is bounded, so their labels go to the texts.
     rows = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id").collect()
     rows.sort(key=lambda r: (r["toxic"], r["doc_id"]))
-    return build_index([r["text"] for r in rows], [int(r["toxic"] > 0) for r in rows], [r["doc_id"] for r in rows])
+    return build_index(*([r[name] for r in rows] for name in ("text", "toxic", "doc_id")))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
@@ -155,7 +162,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(text.as_py()) for text in batch.column(1)]
+            found = list(shared.value.scores(batch.column(1).to_pylist()))
             columns = [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "evidence"])
 

@@ -204,3 +204,12 @@ def test_nearest_examples_equal_all_cosines():
     assert index.nearest(query)[1] == pytest.approx(cosines[: toxicity.NEIGHBOURS])
     assert index.score(query)[0] > 0.5 > index.score(" ".join(prose(5000, 20)))[0] and index.score(None)[0] < 0.5
     assert re.fullmatch(r"\d+", str(index.score(query)[1][0]))
+
+
+def test_a_copy_of_a_toxic_example_finds_it_by_words_that_no_other_has():
+    rare = " ".join([*prose(700, 20), "vexwort", "quibnose"])  # made-up insults
+    texts = [" ".join([*prose(i, 20), *["snarkwit"] * (i % 2)]) for i in range(400)] + [rare]
+    index = toxicity.build_index(texts, [i % 2 for i in range(400)] + [1], list(range(401)))
+    found, likeness = index.nearest(rare)
+    assert found[0] == 400 and likeness[0] == pytest.approx(1) and index.score(rare)[1][0] == 400
+    assert index.nearest("vexwort")[0].tolist()[0] == 400
