@@ -3,8 +3,8 @@
 Texts are TF-IDF vectors over all their character five-grams. A gram weighs more the more often toxic
 examples hold it than others do, as a few words make a text toxic whatever its subject; none weighs
 nothing. A text is compared with every example: through a matrix for the most frequent grams and
-through postings for all others, so the neighbours are exact. They vote with their similarity, and
-are returned as evidence.
+through postings for all others, so the neighbours are exact. They vote with their similarity, each
+for as many labelled texts as it was picked from, and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -60,6 +60,7 @@ class ExampleIndex:
     counts: np.ndarray
     lengths: np.ndarray
     labels: np.ndarray
+    votes: np.ndarray
     ids: np.ndarray
     prior: float
 
@@ -113,7 +114,7 @@ class ExampleIndex:
         without a gram of any example has the share of toxic texts."""
         for at in range(0, len(texts), BATCH):
             for found, likeness in self._nearest(texts[at : at + BATCH], NEIGHBOURS):
-                votes = likeness
+                votes = likeness * self.votes[found]
                 toxic = float(votes @ self.labels[found]) + PRIOR_WEIGHT * self.prior
                 yield toxic / (float(votes.sum()) + PRIOR_WEIGHT), self.ids[found].tolist()
 
@@ -121,37 +122,44 @@ class ExampleIndex:
         return next(self.scores([text]))
 
 
-def build_index(texts: list[str | None], labels: list[int], ids: list[int]) -> ExampleIndex:
-    """Indexes labelled texts. Without texts, every text scores 0."""
+def build_index(texts: list[str | None], labels: list[int], ids: list[int], stands_for: list[float] | None = None) -> ExampleIndex:
+    """Indexes labelled texts. ``stands_for`` says how many labelled texts each was picked from (one
+    without it). Without texts, every text scores 0."""
     label, n = np.array(labels, "i8"), len(texts)
+    votes = np.ones(n) if stands_for is None else np.array(stands_for, "f8")
+    # The class that was thinned least has votes of 1 at any size of the table.
+    votes /= votes.min(initial=np.inf) if n else 1.0
     held = [(keys, counts.astype("i4")) for keys, counts in map(grams, texts)]
-    toxic, other = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for (keys, _), y in zip(held, labels, strict=True):
+    toxic, other, every = np.zeros(BUCKETS), np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for (keys, _), y, vote in zip(held, labels, votes, strict=True):
         (toxic if y else other)[keys] += 1
+        every[keys] += vote
+    share = every / max(1.0, float(votes.sum()))
     ratio = (toxic + 0.5) / (label.sum() + 1) * (n - label.sum() + 1) / (other + 0.5)
-    idf = np.log(1 + n / (1 + toxic + other)) * np.log2(2 + ratio)
+    idf = np.log(1 + n / (1 + n * share)) * np.log2(2 + ratio)
     lengths = np.array([max(float(np.linalg.norm((1 + np.log(counts)) * idf[keys])), 1e-9) for keys, counts in held])
     order = np.argsort(np.concatenate([keys for keys, _ in held] or [np.empty(0, "i4")]), kind="stable")
     examples = np.repeat(np.arange(n, dtype=np.min_scalar_type(n)), [len(keys) for keys, _ in held])[order]
     counts = np.concatenate([c for _, c in held] or [np.empty(0, "i4")])[order]
     counts = counts.astype(np.min_scalar_type(counts.max(initial=1)))
     starts = np.append(0, np.cumsum(toxic + other)).astype("i8")
-    prior = float(label.sum() / max(1, n))
-    return ExampleIndex(idf, starts, examples, counts, lengths, label, np.array(ids, "i8"), prior)
+    prior = float(votes @ label / max(1.0, votes.sum()))
+    return ExampleIndex(idf, starts, examples, counts, lengths, label, votes, np.array(ids, "i8"), prior)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     """Indexes texts of ``docs`` (``doc_id``, ``text``) with about ``EXAMPLES_PER_CLASS`` labels of
-    each class of ``labels`` (``doc_id``, ``toxic``), picked by a hash of the id. Rows without an id
-    or a label are skipped."""
+    each class of ``labels`` (``doc_id``, ``toxic``), picked by a hash of the id. Each stands for its
+    share of the class. Rows without an id or a label are skipped."""
     labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))
     sizes = labels.groupBy("toxic").count().withColumnRenamed("toxic", "of")
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count") < 1_000_000 * EXAMPLES_PER_CLASS
-    examples = labels.join(F.broadcast(sizes), F.col("toxic") == F.col("of")).where(picked).select("doc_id", "toxic")
+    examples = labels.join(F.broadcast(sizes), F.col("toxic") == F.col("of")).where(picked)
+    examples = examples.select("doc_id", "toxic", F.greatest(F.lit(1.0), F.col("count") / EXAMPLES_PER_CLASS).alias("stands_for"))
     # The number of examples is bounded, so their labels go to the texts.
     rows = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id").collect()
     rows.sort(key=lambda r: (r["toxic"], r["doc_id"]))
-    return build_index(*([r[name] for r in rows] for name in ("text", "toxic", "doc_id")))
+    return build_index(*([r[name] for r in rows] for name in ("text", "toxic", "doc_id", "stands_for")))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:

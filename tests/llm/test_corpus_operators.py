@@ -213,3 +213,11 @@ def test_a_copy_of_a_toxic_example_finds_it_by_words_that_no_other_has():
     found, likeness = index.nearest(rare)
     assert found[0] == 400 and likeness[0] == pytest.approx(1) and index.score(rare)[1][0] == 400
     assert index.nearest("vexwort")[0].tolist()[0] == 400
+
+
+def test_votes_of_a_thinned_class_count_for_all_its_texts():
+    labels = [1] * 3 + [0] * 27
+    score, _ = toxicity.build_index(["same words here"] * 6, [1] * 3 + [0] * 3, list(range(6)), [1.0] * 3 + [9.0] * 3).score("same words here")
+    assert score == pytest.approx(sum(labels) / len(labels), abs=0.01)
+    thinned = toxicity.build_index(["one text", "other text"], [1, 0], [1, 2], [1.0, 9.0])
+    assert thinned.score(None)[0] == pytest.approx(0.1)
