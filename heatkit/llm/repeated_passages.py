@@ -4,7 +4,8 @@ A cover sample of text positions stands for all suffixes: every hundred-byte win
 position, chosen by its content, so equal windows have theirs at the same offset. Sampled suffixes are
 sorted into buckets by the bytes they start with. A suffix alone in its bucket can't repeat and is
 dropped; of the others, one bucket at a time, the windows around the sample are compared in the order
-of the corpus, which needs the memory of one bucket's distinct windows.
+of the corpus. A phrase shorter than a window can put very many different suffixes into one bucket;
+the windows of such a bucket are dealt out by their own bytes, so no bucket's distinct windows are many.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ WINDOW = 100
 #: Bytes by which suffixes are put into buckets: a power of two.
 GRAM = 32
 CHUNK = 4 << 20
-#: Contexts that a task remembers to recognise whole repeats before they are shuffled.
+#: Buckets of this many suffixes or more are dealt out by window.
+CROWDED = 1000
+#: Contexts and windows that a task remembers to recognise whole repeats before they are shuffled.
 KNOWN = 200_000
 POSITION_BITS = np.uint64((1 << 23) - 1)
 
@@ -53,31 +57,50 @@ def cover_sample(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def repeated_samples(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``first`` and ``last`` window and ``gram`` of samples whose gram occurs elsewhere."""
-    names = ["gram", "doc_id", "first", "last"]
+    """``doc_id``, ``first`` and ``last`` window and ``gram`` of samples whose gram occurs elsewhere,
+    and whether it is ``crowded``: it has ``CROWDED`` samples or more."""
+    names = ["gram", "doc_id", "first", "last", "crowded"]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task that has sent a crowd of one gram knows it for crowded. Further ones need no counting
+        # and go to any task.
+        times: dict[int, int] = {}
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 _, grams, first, last = cover_sample((text.as_py() or "").encode())
                 if len(grams):
-                    columns = [grams, np.full(len(grams), doc_id), first.astype("i4"), last.astype("i4")]
+                    crowded = np.zeros(len(grams), bool)
+                    for i, gram in enumerate(grams.tolist()):
+                        if (n := times.get(gram, 0)) < CROWDED:
+                            times[gram] = n + 1
+                        else:
+                            crowded[i] = True
+                    if len(times) > KNOWN:
+                        times.clear()
+                    grams[crowded] = [hash((doc_id, i)) for i in np.flatnonzero(crowded).tolist()]
+                    columns = [grams, np.full(len(grams), doc_id), first.astype("i4"), last.astype("i4"), crowded]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come by gram. The last row waits for the next batch; tied: it has a partner.
-        held, tied = None, False
+        # Rows come by gram. Those of the last gram wait for the next batch until they are a crowd.
+        held, crowd = None, None
         for batch in (b for b in batches if b.num_rows):
             rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
             grams = rows.column(0).to_numpy()
-            same = grams[1:] == grams[:-1]
-            partner = np.append(tied, same) | np.append(same, False)
-            held, tied = rows.slice(rows.num_rows - 1), bool(partner[-1])
-            yield rows.slice(0, rows.num_rows - 1).filter(pa.array(partner[:-1]))
-        if tied:
-            yield held
-
-    schema = "gram long, doc_id long, first int, last int"
+            starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+            sizes = np.diff(np.append(starts, len(grams)))
+            crowded = sizes >= CROWDED
+            crowded[0] |= grams[0] == crowd
+            crowd = grams[-1] if crowded[-1] else None
+            done = len(grams) if crowded[-1] else starts[-1]
+            held = rows.slice(done)
+            flags = np.repeat(crowded, sizes) | rows.column(4).to_numpy(zero_copy_only=False)
+            kept = pa.array((flags | np.repeat(sizes > 1, sizes))[:done])
+            yield pa.RecordBatch.from_arrays([*rows.columns[:4], pa.array(flags)], names).slice(0, done).filter(kept)
+        if held is not None:
+            yield held if held.num_rows > 1 else held.filter(held.column(4))
+
+    schema = "gram long, doc_id long, first int, last int, crowded boolean"
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(sample, schema)
     return rows.repartition("gram").sortWithinPartitions("gram").mapInArrow(shared, schema)
 
@@ -93,10 +116,11 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans`` (byte ranges, end exclusive, not merged) of passages that also start
-    earlier: in a document with a smaller id, or before in the same one."""
-    samples = repeated_samples(docs).groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last")).alias("samples"))
+def bucketed_contexts(docs: DataFrame) -> DataFrame:
+    """What is compared within each bucket (``gram``): ``doc_id``, the bytes from ``first`` to ``stop``,
+    and those bytes as ``context``. A single window of a crowded gram has a hash for its context; a
+    passage already known to repeat has none, and may be in any bucket."""
+    samples = repeated_samples(docs).groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last", "crowded")).alias("samples"))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Documents come by id, so a context seen before repeats as a whole. It needs no comparison and
@@ -105,12 +129,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text, samples in zip(*batch.columns, strict=True):
                 data, rows = text.as_py().encode(), []
-                for first, last, gram in sorted((r["first"], r["last"], r["gram"]) for r in samples.as_py()):
+                for first, last, gram, crowded in sorted((r["first"], r["last"], r["gram"], r["crowded"]) for r in samples.as_py()):
                     context = data[first : last + WINDOW]
                     if len(context) < WINDOW:
                         continue  # sampled from another row with this id
                     known = context in seen
                     seen.add(context)
+                    if crowded and not known:
+                        repeats = []
+                        for i in range(first, last + 1):
+                            window = xxhash.xxh3_128_digest(context[i - first : i - first + WINDOW])
+                            if window in seen:
+                                repeats.append((i, i + WINDOW))
+                            else:
+                                seen.add(window)
+                                rows.append((int.from_bytes(window[:8], "little", signed=True), i, i + WINDOW, window[8:]))
+                        rows += [(hash((doc_id.as_py(), start)), start, end, None) for start, end in merged(repeats)]
+                        continue
                     bucket = hash((doc_id.as_py(), first)) if known else gram
                     rows.append((bucket, first, first + len(context), None if known else context))
                 if len(seen) > KNOWN:
@@ -125,6 +160,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["gram", "doc_id", "first", "stop", "context"])
 
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null").join(samples, "doc_id")
+    return texts.sortWithinPartitions("doc_id").mapInArrow(contexts, "gram long, doc_id long, first int, stop int, context binary")
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``spans`` (byte ranges, end exclusive, not merged) of passages that also start
+    earlier: in a document with a smaller id, or before in the same one."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, seen = None, set()
         for batch in batches:
@@ -136,7 +179,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     continue
                 if gram != bucket:
                     bucket, seen = gram, set()
-                windows = [context[i : i + WINDOW] for i in range(len(context) - WINDOW + 1)]
+                windows = [context[i : i + WINDOW] for i in range(max(1, len(context) - WINDOW + 1))]
                 found = []
                 for i, window in enumerate(windows, first):
                     if window in seen:
@@ -148,9 +191,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             kind = pa.struct([("start", pa.int32()), ("end", pa.int32())])
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(spans, kind)], ["doc_id", "span"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null").join(samples, "doc_id")
-    rows = texts.sortWithinPartitions("doc_id").mapInArrow(contexts, "gram long, doc_id long, first int, stop int, context binary")
-    ordered = rows.repartition("gram").sortWithinPartitions("gram", "doc_id", "first")
+    ordered = bucketed_contexts(docs).repartition("gram").sortWithinPartitions("gram", "doc_id", "first")
     found = ordered.mapInArrow(compare, "doc_id long, span struct<start:int,end:int>")
     return found.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 

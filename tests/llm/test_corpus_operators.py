@@ -84,6 +84,23 @@ def test_repeated_passages_with_rows_that_share_an_id(spark):
     }
 
 
+def test_a_phrase_of_many_documents_makes_no_large_bucket(spark):
+    phrase, repeat = "all rights to these made-up lines stay with their writers, as ever", " ".join(prose(31, 12))
+    rows = [(i, f"{' '.join(prose(i, 15))} {phrase} {' '.join(prose(9000 + i, 15))}") for i in range(1500)]
+    # These also share what follows the phrase.
+    rows += [(2000 + i, f"{' '.join(prose(4000 + i, 15))} {phrase} {repeat}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    contexts = repeated_passages.bucketed_contexts(docs).where("context is not null")
+    assert contexts.groupBy("gram").count().agg(F.max("count")).first()[0] < repeated_passages.CROWDED
+    found = {r.doc_id: r.n_removed for r in repeated_passages.remove_repeated(docs).collect()}
+    seen, expected = set(), {}
+    for i, text in rows:
+        windows = [text[a : a + 100] for a in range(len(text) - 99)]
+        expected[i] = len({b for a, w in enumerate(windows) if w in seen for b in range(a, a + 100)})
+        seen.update(windows)
+    assert found == expected and expected[2001] > 100
+
+
 def test_fm_index_finds_every_occurrence():
     rng = np.random.default_rng(5)
     text = rng.integers(1, 6, 400)
