@@ -11,6 +11,8 @@ Three filters lead to few comparisons, and none loses a link:
    indexed instead of single shingles.
 3. *Verification.* Documents joined by any index key form a group. Documents are compared with
    their whole group, one after the other, until all not yet compared are known to be connected.
+   A group too large for one task is first compared in parts that have some documents in common;
+   after that, only documents outside its largest component meet the whole group.
 
 Documents with equal shingle sets are one node throughout.
 """
@@ -34,8 +36,10 @@ WORDS = 5
 SIMILARITY = 75
 #: A shingle in more documents than this is frequent.
 RARE = 16
-#: Larger groups are compared in pairs of blocks of this many documents.
-BLOCK = 8192
+#: Groups with more shingles than this are compared in parts of about as many.
+BLOCK = 1 << 22
+#: Documents, about, that all parts of a group have in common.
+PIVOTS = 16
 #: Up to this many ids go to all executors; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -142,9 +146,10 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
     return rare.select("node", "e.least").unionByName(dense.join(least, "pair").select("node", "least")).where("node <> least").distinct()
 
 
-def linked(nodes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+def linked(nodes: np.ndarray, sets: list[np.ndarray], known: np.ndarray) -> np.ndarray:
     """For each node of a group, the smallest node that it is connected with by links. A document is
-    compared with those that share one of its rarest shingles within the group."""
+    compared with those that share one of its rarest shingles within the group. Nodes with the same
+    ``known`` are connected already."""
     sizes = np.array([len(s) for s in sets])
     words, flat = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.append(0, np.cumsum(sizes))
@@ -154,7 +159,7 @@ def linked(nodes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     prefix_starts = np.append(0, np.cumsum(_spare(sizes) + 1))
     by_word = prefix[np.argsort(flat[prefix], kind="stable")]
     holders, edges = owner[by_word], np.searchsorted(flat[by_word], np.arange(len(words) + 1))
-    label, waiting = np.arange(len(nodes)), np.ones(len(nodes), bool)
+    label, waiting = np.unique(known, return_inverse=True)[1], np.ones(len(nodes), bool)
     own = np.zeros(len(words), "i8")
     while True:
         counts = np.bincount(label[waiting], minlength=len(nodes))
@@ -187,6 +192,58 @@ def linked(nodes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     return smallest[label]
 
 
+def group_parts(members: DataFrame) -> DataFrame:
+    """``i``, the parts of its group that each row of ``members`` (``root``, ``node``, ``n``) is in, and
+    how many ``parts`` there are: one for most groups."""
+    sizes = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("parts"), F.count("*").alias("members"))
+    pivot = (F.col("parts") > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.col("members")) < PIVOTS)
+    mine = F.array(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    places = F.when(pivot, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(mine)
+    return members.join(sizes, "root").select("root", "node", "n", "parts", F.explode(places).alias("i"))
+
+
+def remaining_parts(members: DataFrame) -> DataFrame:
+    """``i`` and ``j``, the parts in which documents outside the largest component of their group meet
+    the whole group, from ``root``, ``node``, ``n`` and ``known`` (component)."""
+    weights = members.groupBy("root", "known").agg(F.sum("n").alias("weight"))
+    largest = weights.groupBy("root").agg(F.max_by("known", F.struct("weight", "known")).alias("largest"))
+    outside = F.col("known") != F.col("largest")
+    members = members.join(largest, "root").withColumn("outside", outside)
+    half = BLOCK / 2
+    sizes = members.groupBy("root").agg(
+        F.ceil(F.sum(F.when(F.col("outside"), F.col("n"))) / half).cast("int").alias("rows"), F.ceil(F.sum("n") / half).cast("int").alias("columns")
+    )
+    row, column = (F.pmod(F.xxhash64("node"), F.col(name)).cast("int") for name in ("rows", "columns"))
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda i: F.struct(i.alias("i"), column.alias("j")))
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda j: F.struct(row.alias("i"), j.alias("j")))
+    places = F.when(F.col("outside"), F.array_distinct(F.concat(down, across))).otherwise(down)
+    # Groups of one component have no rows.
+    return members.join(sizes.where("rows > 0"), "root").select("root", "node", "known", F.explode(places).alias("place")).select("root", "node", "known", "place.*")
+
+
+def group_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``least``, a smaller or the same node: edges that connect what links connect within
+    each group (``node``, ``root``)."""
+    grouped = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes = rows["node"].to_numpy()
+        return pd.DataFrame({"node": nodes, "least": linked(nodes, list(rows["shingles"]), rows["known"].to_numpy())})
+
+    def compared(dealt: DataFrame) -> DataFrame:
+        held = dealt.join(sets.select("node", "shingles"), "node")
+        return materialize(held.groupBy("root", "i", "j").applyInPandas(compare, "node long, least long"))
+
+    parts = materialize(group_parts(grouped.join(sets.select("node", "n"), "node")))
+    links = compared(parts.select("root", "i", F.lit(0).alias("j"), "node", F.col("node").alias("known")))
+    large = parts.where("parts > 1").select("root", "node", "n").distinct()
+    if large.isEmpty():
+        return links
+    known = connected(links).withColumnRenamed("root", "known")
+    members = large.join(known, "node", "left").withColumn("known", F.coalesce("known", "node"))
+    return links.unionByName(compared(remaining_parts(members)))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``; more columns are left out): ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest id of the documents that links connect it
@@ -207,19 +264,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ids = chosen.select("doc_id")
     texts = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
     sets = materialize(_mapped(texts, "node long, n long, shingles array<long>", whole).where("n > 0").dropDuplicates(["node"]))
-    groups = connected(candidate_edges(sets))
-    grouped = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
-    sizes = grouped.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(mine, other).alias("i"), F.greatest(mine, other).alias("j")))
-    dealt = grouped.join(sizes, "root").select("node", "root", F.explode(pairs).alias("pair")).join(sets, "node")
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        nodes = rows["node"].to_numpy()
-        return pd.DataFrame({"node": nodes, "least": linked(nodes, list(rows["shingles"]))})
-
-    links = dealt.select("root", "pair.i", "pair.j", "node", "shingles").groupBy("root", "i", "j").applyInPandas(compare, "node long, least long")
-    roots = connected(links)
+    roots = connected(group_links(connected(candidate_edges(sets)), sets))
     rooted = own.where("n_shingles > 0").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     found = rooted.join(least, "root").select("doc_id", "n_shingles", "component_id")

@@ -55,6 +55,27 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+    # a chain of copies, each with one more word changed, and copies of another text that shares half
+    words, rows = prose(41, 200), []
+    for i in range(60):
+        words[(i * 7) % 200] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    half = [*prose(41, 200)[:100], *prose(42, 100)]
+    rows += [(100 + i, " ".join([*half[: 5 * i], "own", *half[5 * i :]])) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert set(whole.values()) == {0, 100}
+    monkeypatch.setattr(near_duplicates, "BLOCK", 1500)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 2)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == whole
+    # Few long documents are parted too, and of one component none is sent again.
+    members = spark.range(300).selectExpr("0L root", "id node", "100L n", "0L known")
+    parts = near_duplicates.group_parts(members)
+    assert parts.groupBy("i").agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0] < 2 * 1500 + 1000
+    assert parts.count() < 2 * 300 and near_duplicates.remaining_parts(members).isEmpty()
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 90), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in connected(edges).collect()} == {**dict.fromkeys(range(1, 41), 0), 91: 90}
