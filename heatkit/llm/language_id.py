@@ -93,10 +93,17 @@ class LanguageModel:
         return found
 
 
+def language_sample(labelled: DataFrame) -> DataFrame:
+    """About ``TEXTS_PER_LANGUAGE`` distinct texts of each language, fewer where texts repeat."""
+    sizes = labelled.groupBy("lang").count().withColumnRenamed("lang", "of")
+    picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < 1_000_000 * TEXTS_PER_LANGUAGE
+    return labelled.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where(picked).select("text", "lang").distinct()
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learns from ``labelled`` (``text``, ``lang``; more columns are left out). Rows with a null
     in either are skipped. The weights count every text; the centroids are fitted on about
-    ``TEXTS_PER_LANGUAGE`` texts of each language. Without rows, every text is unknown."""
+    ``TEXTS_PER_LANGUAGE`` distinct texts of each language. Without rows, every text is unknown."""
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +121,11 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     idf = np.array([np.log((1 + held.get(-1, 0)) / (1 + held.get(i, 0))) + 0.1 for i in range(DIMENSIONS)])
 
     def centroids(texts: pd.DataFrame) -> pd.DataFrame:
-        centres, typical = clustered(vectors(texts["text"].tolist(), idf), CENTROIDS)
+        # In order, as the first of equally good rows becomes a centroid.
+        centres, typical = clustered(vectors(sorted(texts["text"]), idf), CENTROIDS)
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "centre": list(centres), "typical": typical})
 
-    sizes = labelled.groupBy("lang").count().withColumnRenamed("lang", "of")
-    picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < 1_000_000 * TEXTS_PER_LANGUAGE
-    sample = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where(picked).select("text", "lang")
-    fitted = sample.groupBy("lang").applyInPandas(centroids, "lang string, centre array<float>, typical double").collect()
+    fitted = language_sample(labelled).groupBy("lang").applyInPandas(centroids, "lang string, centre array<float>, typical double").collect()
     fitted.sort(key=lambda r: (r["lang"], r["centre"]))
     centres = np.array([r["centre"] for r in fitted], "f4").reshape(-1, DIMENSIONS)
     return LanguageModel([r["lang"] for r in fitted], centres, np.array([r["typical"] for r in fitted]), idf)

@@ -32,11 +32,12 @@ def skippable(magic: int, content: bytes) -> bytes:
 ROW_END = struct.pack("<II", FILLER_MAGIC, 1)
 
 
-def sampled(rows: DataFrame, key: str, about: int) -> DataFrame:
-    """About ``about`` rows of a table of any size (all of a smaller one), picked by a hash of
-    ``key``: the same rows each time. For fitting dictionaries, never for results."""
+def sampled(rows: DataFrame, about: int) -> DataFrame:
+    """About ``about`` distinct rows of a table of any size (all of a smaller one; fewer where rows
+    repeat), picked by a hash of all columns: the same rows each time. For fitting dictionaries,
+    never for results."""
     share = min(1.0, about / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * share) + 1)
+    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000)) < int(1_000_000 * share) + 1).distinct()
 
 
 def write_blocks(spark: SparkSession, blocks: DataFrame, kind: str) -> str:

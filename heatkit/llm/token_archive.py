@@ -100,8 +100,8 @@ def write_token_archive(docs: DataFrame, tokenizer_file: str, end_id: int = END_
     spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with open(tokenizer_file, "rb") as f:
         tokenizer = f.read()
-    sample = sampled(docs, "doc_id", DICTIONARY_DOCUMENTS).select("text")
-    texts = [r[0] or "" for r in sample.collect()]
+    sample = sampled(docs, DICTIONARY_DOCUMENTS).select("text")
+    texts = sorted(r[0] or "" for r in sample.collect())
     narrow = Tokenizer.from_str(tokenizer.decode()).get_vocab_size() <= 1 << 16 and end_id < 1 << 16
     kind = "<u2" if narrow else "<u4"
     dictionary = trained_dictionary([x.astype(kind).tobytes() for x in word_encoder(tokenizer)(texts)], DICTIONARY_BYTES)

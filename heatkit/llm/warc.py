@@ -87,8 +87,8 @@ def write_warc(pages: DataFrame, least_bytes: int = 0) -> str:
     folder without records."""
     pages = pages.select("page_id", "url", "html")
     date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
-    sample = sampled(pages, "page_id", DICTIONARY_PAGES).collect()
-    records = [page_record(r["page_id"], r["url"], (r["html"] or "").encode(), None, date) for r in sample]
+    sample = sampled(pages, DICTIONARY_PAGES).collect()
+    records = sorted(page_record(r["page_id"], r["url"], (r["html"] or "").encode(), None, date) for r in sample)
     dictionary = trained_dictionary(records, DICTIONARY_BYTES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from heatkit.llm import decontamination, language_id, line_quality, near_duplicates, pii, repeated_passages, sampled_pieces, token_archive, toxicity, warc
+from heatkit.llm import decontamination, language_id, line_quality, near_duplicates, pii, repeated_passages, sampled_pieces, storage, token_archive, toxicity, warc
 from heatkit.llm.components import connected
 from heatkit.llm.fm_index import FMIndex
 
@@ -230,6 +230,13 @@ def test_languages_of_held_out_texts(spark):
     assert [f[0] for f in found] == ["yy", "xx", "und", "und", "und"] and all(0 <= f[1] <= 1 for f in found)
 
 
+def test_fitting_samples_are_bounded_for_null_keys_and_copies(spark):
+    rows = spark.range(40_000).selectExpr("cast(null as long) doc_id", "concat('text ', id % 30000) text")
+    assert 200 < storage.sampled(rows, 400).count() < 600
+    copies = spark.range(6000).selectExpr("concat('text ', id % 40) text", "'xx' lang")
+    assert 0 < language_id.language_sample(copies).count() <= 40
+
+
 def test_nearest_examples_equal_all_cosines():
     rng = random.Random(2)
     insult = ["blorgface", "snarkwit", "grumblox"]  # made-up insults
