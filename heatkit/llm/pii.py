@@ -106,6 +106,15 @@ KINDS = (
         0.9,
         1.0,
     ),
+    # Digits in groups can be any number; only words nearby make them a phone number.
+    Kind(
+        "local_phone",
+        r"(?<![0-9A-Za-z+.,(/-])\(?0[0-9]{1,4}\)?(?:[ /-][0-9]{2,8}+){1,4}(?![0-9A-Za-z])",
+        lambda match: _between(_digits(match), 9, 12),
+        r"phone|\bcall|\btel\b|mobile",
+        0.3,
+        0.7,
+    ),
 )
 
 
@@ -146,6 +155,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return docs.withColumn("pii", F.array_sort(F.flatten(F.array(*[_located(text, kind).cast(SPANS) for kind in KINDS]))))
 
 
+def sure_of(spans: Column) -> Column:
+    return F.filter(spans, lambda span: span["score"] >= LEAST_SCORE)
+
+
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with spans of at least ``LEAST_SCORE`` replaced by their kind in angle brackets;
     overlapping spans become one, named for the first."""
@@ -156,7 +169,7 @@ def masked(text: Column, spans: Column) -> Column:
         apart = span["start"] >= state["at"]
         return F.struct(F.when(apart, new).otherwise(state["out"]).alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
 
-    sure = F.filter(spans, lambda span: span["score"] >= LEAST_SCORE)
+    sure = sure_of(spans)
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     replaced = F.aggregate(sure, start, step, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1)))
     return F.when(F.size(sure) > 0, replaced).otherwise(text)
@@ -172,11 +185,12 @@ def listed(spans: Column) -> Column:
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, counts and spans of personal data, and a hash of the spans of the four kinds
-    that need no account number."""
+    """Per document, counts and spans of personal data with their scores, and a hash of the spans of
+    the four kinds that need no account number. Spans that would not be masked are left out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    found = find_personal_data(docs).drop("text")
+    found = find_personal_data(docs).drop("text").withColumn("pii", sure_of(F.col("pii")))
     base = ["email", "ip", "card", "phone"]
     counts = [F.size(of_kinds(F.col("pii"), name)).cast("long").alias(f"n_{name}") for name in base]
     plain = of_kinds(F.col("pii"), *base)
-    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("pii")).alias("spans"))
+    scores = F.transform("pii", lambda span: span["score"]).alias("scores")
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("pii")).alias("spans"), scores)

@@ -157,6 +157,15 @@ def test_personal_data_is_found_and_masked(spark):
     assert [r.pii for r in found[1:]] == [[], [], []] and found[1].masked is None
 
 
+def test_words_nearby_decide_on_local_phone_numbers(spark):
+    # made-up numbers
+    rows = [(1, "call (030) 1234 5678 now"), (2, "part 0301 2345 678 fits"), (3, "phone list of 01-02-2020")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = pii.find_personal_data(docs).withColumn("masked", pii.masked(F.col("text"), F.col("pii"))).orderBy("doc_id").collect()
+    assert [r.masked for r in found] == ["call <LOCAL_PHONE> now", rows[1][1], rows[2][1]]
+    assert [[s.score for s in r.pii] for r in found] == [[0.7], [0.3], []]
+
+
 def test_sampled_pieces_repeat_and_decode(docs, texts):
     model = sampled_pieces.default_model()
     first, again = (sampled_pieces.encode_pieces(d, model) for d in (docs, docs.repartition(5)))
