@@ -40,6 +40,14 @@ def sampled(rows: DataFrame, about: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000)) < int(1_000_000 * share) + 1).distinct()
 
 
+def stored(rows: DataFrame, kind: str) -> DataFrame:
+    """``rows`` computed once, written as Parquet to a new folder under the shared state folder, and
+    read from there: later steps neither repeat the work before it nor lose it with an executor."""
+    path = new_run_dir(state_path(rows.sparkSession, kind))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_blocks(spark: SparkSession, blocks: DataFrame, kind: str) -> str:
     """Writes a one-column DataFrame of binary blocks, each ending in ``ROW_END``, to a new
     folder under the shared state folder and returns that folder. A file holds at most
