@@ -13,14 +13,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatkit.llm.storage import stored
 
 #: Children of a node are 2 ** BITS.
 BITS = 3
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def row_digest(*columns: Column) -> Column:
@@ -147,16 +146,15 @@ def folded(leaf: Column, siblings: Column) -> Column:
     return F.aggregate(siblings, leaf, lambda node, run: F.sha2(F.concat(run["before"], node, run["after"]), 256))
 
 
-def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
-    """Proves every document against the manifest of all, by language and id, and shows that the proof
-    notices a change: of the documents that a checksum of their id picks, the text is lower-cased
-    before its leaf is folded up to the root again."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+def verified_documents(docs: DataFrame, claim: str) -> DataFrame:
+    """Holds the texts in column ``claim``, as they came back from elsewhere, against the manifest of
+    ``docs`` by language and id. Per document: its ``leaf``, ``subroot`` and ``root``, the digest of its proof's
+    siblings, the root that the claimed text leads to, and whether that is the manifest's. More
+    columns of ``docs`` are left out."""
     values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
-    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
-    keep = {"doc_id": F.col("doc_id"), "changed": row_digest(*values, changed)}
+    keep = {"doc_id": F.col("doc_id"), "claimed": row_digest(*values, F.col(claim))}
     manifest = build_manifest(docs, "lang", "doc_id", row_digest(*values, F.col("text")), keep)
-    found = prove(manifest, manifest.leaves)
     passed = F.array_join(F.transform("siblings", lambda run: F.concat(run["before"], run["after"])), "")
-    proof, root = F.sha2(passed, 256).alias("proof_sha256"), folded(F.col("changed"), F.col("siblings")).alias("folded_root")
-    return found.select("doc_id", "leaf", "subroot", "root", proof, root).withColumn("verified", F.col("folded_root") == F.col("root"))
+    found = [F.sha2(passed, 256).alias("proof_sha256"), folded(F.col("claimed"), F.col("siblings")).alias("folded_root")]
+    proofs = prove(manifest, manifest.leaves).select("doc_id", "leaf", "subroot", "root", *found)
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
