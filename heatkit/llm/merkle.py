@@ -51,23 +51,24 @@ class Manifest:
 
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Adds ``position``, from 0 in ``order`` within each ``tree``. Rows are sorted by ranges, and a range
+    """Adds ``position``, from 0 in ``order`` within each ``tree``, and the tree's ``size``. Rows are sorted by ranges, and a range
     adds the sizes of those before it, so no task holds a whole tree."""
     ordered = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
     # The id counts a partition's rows below bit 33 and the partitions above it.
     placed = stored(ordered.withColumn("at", F.monotonically_increasing_id()), "merkle").withColumn("part", F.shiftright("at", 33))
     runs = placed.groupBy("part", "tree").agg(F.min("at").alias("first"), F.count("*").alias("length"))
     earlier = Window.partitionBy("tree").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = runs.select("part", "tree", (F.coalesce(F.sum("length").over(earlier), F.lit(0)) - F.col("first")).alias("start"))
+    start = F.coalesce(F.sum("length").over(earlier), F.lit(0)) - F.col("first")
+    starts = runs.select("part", "tree", start.alias("start"), F.sum("length").over(Window.partitionBy("tree")).alias("size"))
     return placed.join(starts, ["part", "tree"]).withColumn("position", F.col("start") + F.col("at")).drop("part", "start", "at")
 
 
 def grown(leaves: DataFrame) -> Forest:
-    """The trees over ``leaves`` (``tree``, ``position``, ``leaf``), level by level until one node is left."""
-    sizes = leaves.groupBy("tree").agg(F.count("*").alias("size"))
-    nodes = leaves.select("tree", "position", F.col("leaf").alias("digest")).join(sizes, "tree")
+    """The trees over ``leaves`` (``tree`` and its ``size``, ``position``, ``leaf``), level by level until one node
+    is left."""
+    nodes = leaves.select("tree", "size", "position", F.col("leaf").alias("digest"))
     records, roots, depth = [], [], 0
-    largest = sizes.agg(F.max("size")).first()[0] or 0
+    largest = leaves.agg(F.max("size")).first()[0] or 0
     while True:
         roots.append(nodes.where("size = 1").select("tree", F.col("digest").alias("root"), F.lit(depth).alias("depth")))
         if largest <= 1:

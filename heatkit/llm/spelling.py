@@ -29,7 +29,6 @@ from heatkit.llm.storage import stored
 LEAST_LENGTH, LEAST_COUNT = 7, 2
 #: Runs of Latin letters, and of the two signs between them in Latin-1, that are long enough.
 WORD = re.compile(f"[A-Za-zÀ-ÿ]{{{LEAST_LENGTH},}}")
-SMALL = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 #: A word's variants are at least so many times rarer.
 DOMINANCE = 10
 #: Parts that the places of a letter multiset are dealt into; two of them may differ.
@@ -38,6 +37,11 @@ PARTS = 4
 HELD_WORDS = 500_000
 
 
+def small(text: str) -> str:
+    """``text`` with A-Z in lower case, and no other letter: bytes know no more."""
+    return text.encode().lower().decode()
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``n``, its occurrences in all texts (``text``) of ``docs``, for the words of ``LEAST_LENGTH``
     letters that occur ``LEAST_COUNT`` times. A-Z become small. Null texts have no words."""
@@ -46,7 +50,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         held: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                held.update(map(re.Match.group, WORD.finditer((text.as_py() or "").translate(SMALL))))
+                held.update(map(re.Match.group, WORD.finditer(small(text.as_py() or ""))))
                 if len(held) > HELD_WORDS:
                     yield pa.RecordBatch.from_pydict({"word": list(held), "n": list(held.values())})
                     held.clear()
@@ -56,8 +60,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
 
 
-def multiset_choices(words: list[str]) -> np.ndarray:
-    """One row per word: for every choice of ``PARTS - 2`` parts, a number for the letters in them."""
+def multisets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The letter multiset of each word: as 64 bits, which differ in at most as many places as the
+    multisets do, and for every choice of ``PARTS - 2`` parts as a number for the letters in them."""
     letters = np.frombuffer("".join(words).encode("utf-32-le"), "u4").astype("u8")
     word = np.repeat(np.arange(len(words)), [len(w) for w in words])
     order = np.lexsort((letters, word))
@@ -69,8 +74,11 @@ def multiset_choices(words: list[str]) -> np.ndarray:
         places ^= places >> np.uint64(shift)
     sums = np.zeros((len(words), PARTS), "u8")
     np.add.at(sums, (word, (places % np.uint64(PARTS)).astype("i8")), places)
-    left_out = [sums[:, a] + sums[:, b] for a, b in combinations(range(PARTS), 2)]
-    return (sums.sum(axis=1, dtype="u8")[:, None] - np.stack(left_out, axis=1)).view("i8")
+    bits = np.zeros(len(words), "u8")
+    np.bitwise_xor.at(bits, word, np.uint64(1) << (places >> np.uint64(58)))
+    # The choice's number keeps the same letters in different parts apart.
+    left_out = [sums[:, a] + sums[:, b] + np.uint64(i) for i, (a, b) in enumerate(combinations(range(PARTS), 2))]
+    return bits.view("i8"), (sums.sum(axis=1, dtype="u8")[:, None] - np.stack(left_out, axis=1)).view("i8")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -79,11 +87,13 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def choices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = multiset_choices(batch.column(0).to_pylist())
+            bits, found = multisets(batch.column(0).to_pylist())
             offsets = pa.array(np.arange(len(found) + 1) * found.shape[1], "int32")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, found.ravel())], ["word", "choices"])
+            columns = [batch.column(0), pa.array(bits), pa.ListArray.from_arrays(offsets, found.ravel())]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "bits", "choices"])
 
-    chosen = words.select("word").where("word <> ''").mapInArrow(choices, "word string, choices array<long>")
+    # Stored, so that both sides of the join are one shuffle.
+    chosen = stored(words.select("word").where("word <> ''").mapInArrow(choices, "word string, bits long, choices array<long>"), "spelling")
     # The shorter word of a pair is as long as this one, or one letter shorter.
     halves = []
     for length in (F.length("word"), F.length("word") - 1):
@@ -91,10 +101,10 @@ def near_words(words: DataFrame) -> DataFrame:
         halves += [F.struct(length.alias("of"), F.lit(0).alias("side"), F.substring("word", F.lit(1), half).alias("text"))]
         halves += [F.struct(length.alias("of"), F.lit(1).alias("side"), F.substring("word", half - length, length - half).alias("text"))]
     every = F.flatten(F.transform(F.array(*halves), lambda half: F.transform("choices", lambda choice: F.xxhash64(half, choice))))
-    one = chosen.select("word", F.posexplode(every).alias("choice", "signature")).withColumn("choice", F.col("choice") % math.comb(PARTS, 2))
-    other = one.withColumnRenamed("word", "near")
-    alike = (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = one.join(other, ["choice", "signature"]).where(alike).select("word", "near").distinct()
+    one = chosen.select("word", "bits", F.explode(every).alias("signature"))
+    other = one.select(F.col("word").alias("near"), F.col("bits").alias("near_bits"), "signature")
+    alike = (F.bit_count(F.col("bits").bitwiseXOR(F.col("near_bits"))) <= 2) & (F.col("word") < F.col("near"))
+    pairs = one.join(other, "signature").where(alike & (F.levenshtein("word", "near", 1) == 1)).select("word", "near").distinct()
     return pairs.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))).alias("pair")).select("pair.*")
 
 
