@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from heatkit.functions.scalars import safe_div
 from heatkit.operators.neighbours import approx_prior_neighbours, median_of_neighbours, prior_neighbours
+from heatkit.operators.pruned_neighbours import pruned_prior_neighbours
 from heatkit.plans import steel
 from heatkit.plans.common import KEY, spine
 from heatkit.plans.quality import stacked_ordinals
+from heatkit.session import materialize
 from heatkit.sources.tables import HeatSources
 
 # ---------------------------------------------------------------- builders on DataFrames
@@ -133,6 +135,25 @@ def approx_similar_heats(spark: SparkSession, root: str, n_projections: int = 4,
     return similar_labels(src, nb)
 
 
+def full_row_labels(src: HeatSources, table: DataFrame, warm_up: int = steel.WARM_UP) -> DataFrame:
+    """Per spine heat: median labels of its ten nearest earlier train heats over every numeric column of
+    the feature table ``table`` but the labels. Heats before the warm-up get nulls, as does a label that
+    one of the ten lacks."""
+    features = [c for c, kind in table.dtypes if kind != "string" and not kind.startswith("timestamp") and c not in (KEY, *steel.TARGETS)]
+    rows = materialize(neighbour_rows(src, table, features))
+    near = pruned_prior_neighbours(rows, "ordinal", "_is_candidate", _feature_list([KEY, *features]), k=steel.NEIGHBOURS, warm_up=warm_up)
+    labels = rows.select(F.col("ordinal").alias("near"), *[F.col(t).alias(f"neighbour_{t}") for t in steel.TARGETS])
+    return similar_labels(src, near.join(labels, "near").join(rows.select(KEY, "ordinal"), "ordinal"))
+
+
+def similar_heat_labels_full_row(spark: SparkSession, root: str) -> DataFrame:
+    """Per spine heat after the warm-up: median labels of the ten nearest earlier train heats over the
+    full feature row, the heat number and all codes included as numbers."""
+    from heatkit.plans.features import heat_feature_table
+
+    return full_row_labels(HeatSources(spark, root), heat_feature_table(spark, root))
+
+
 def neighbour_baseline_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     """The iron-neighbour medians scored as predictions of train heats past the warm-up."""
     src = HeatSources(spark, root)
