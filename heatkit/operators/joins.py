@@ -3,26 +3,44 @@
 Interval tables (one row per key) are joined to detail rows on the key, with the time bounds
 as extra join conditions. The key equality keeps the join an equi-join (hash or sort-merge,
 or broadcast when adaptive execution measures the interval side as small), never a nested
-loop. Adaptive skew-join handling can split a key that holds a large share of the detail rows, unless a
-window over the same key feeds the join.
+loop. A key may hold a large share of the detail rows, such as a logger that never stopped. Its rows are
+dealt out by time range over ``PARTS`` parts, and its interval goes to each of them, so no task gets the
+whole key even where the interval side is too big to broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatkit.functions.scalars import MICROS_PER_SECOND, epoch_micros
+
+
+#: Parts that a key's rows are dealt out over, and the length in seconds of the ranges dealt.
+PARTS, RANGE_SECONDS = 16, 600
+
+
+def _part(t: str) -> Column:
+    return F.pmod(F.floor(epoch_micros(t) / F.lit(RANGE_SECONDS * MICROS_PER_SECOND)), F.lit(PARTS)).cast("int")
+
+
+def _for_each_part(intervals: DataFrame) -> DataFrame:
+    return intervals.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
 
 def clip_to_interval(
     rows: DataFrame, intervals: DataFrame, key: str, t: str, start: str, end: str
 ) -> DataFrame:
     """Rows with ``start <= t <= end`` of their key's interval, bounds included; keys without an
     interval lose all rows. Output columns are those of ``rows``."""
-    iv = intervals.select(F.col(key).alias("_iv_key"), F.col(start).alias("_iv_start"), F.col(end).alias("_iv_end"))
+    iv = _for_each_part(
+        intervals.select(F.col(key).alias("_iv_key"), F.col(start).alias("_iv_start"), F.col(end).alias("_iv_end"))
+    )
     cond = (
         (F.col(key) == F.col("_iv_key"))
+        & (_part(t) == F.col("_part"))
         & (F.col(t) >= F.col("_iv_start"))
         & (F.col(t) <= F.col("_iv_end"))
     )
@@ -40,8 +58,8 @@ def clip_to_cutoff(
     """Rows with ``t <= end`` of their key's interval (no lower bound), carrying the interval
     columns listed in ``carry``; keys without an interval lose all rows."""
     extra = [c for c in carry if c != end]
-    iv = intervals.select(key, end, *extra)
-    return rows.join(iv, on=key, how="inner").where(F.col(t) <= F.col(end)).select(
+    iv = _for_each_part(intervals.select(key, end, *extra))
+    return rows.withColumn("_part", _part(t)).join(iv, on=[key, "_part"], how="inner").where(F.col(t) <= F.col(end)).select(
         *rows.columns, *([end] if end in carry else []), *extra
     )
 
