@@ -13,10 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatkit.llm.storage import stored
+from heatkit.operators.ordering import positions
 
 #: Children of a node are 2 ** BITS.
 BITS = 3
@@ -50,25 +51,12 @@ class Manifest:
     top: Forest
 
 
-def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Adds ``position``, from 0 in ``order`` within each ``tree``, and the tree's ``size``. Rows are sorted by ranges, and a range
-    adds the sizes of those before it, so no task holds a whole tree."""
-    ordered = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    # The id counts a partition's rows below bit 33 and the partitions above it.
-    placed = stored(ordered.withColumn("at", F.monotonically_increasing_id()), "merkle").withColumn("part", F.shiftright("at", 33))
-    runs = placed.groupBy("part", "tree").agg(F.min("at").alias("first"), F.count("*").alias("length"))
-    earlier = Window.partitionBy("tree").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum("length").over(earlier), F.lit(0)) - F.col("first")
-    starts = runs.select("part", "tree", start.alias("start"), F.sum("length").over(Window.partitionBy("tree")).alias("size"))
-    return placed.join(starts, ["part", "tree"]).withColumn("position", F.col("start") + F.col("at")).drop("part", "start", "at")
-
-
 def grown(leaves: DataFrame) -> Forest:
-    """The trees over ``leaves`` (``tree`` and its ``size``, ``position``, ``leaf``), level by level until one node
-    is left."""
-    nodes = leaves.select("tree", "size", "position", F.col("leaf").alias("digest"))
+    """The trees over ``leaves`` (``tree`` and its ``group_size``, ``position``, ``leaf``), level by level until one
+    node is left."""
+    nodes = leaves.select("tree", F.col("group_size").alias("size"), "position", F.col("leaf").alias("digest"))
     records, roots, depth = [], [], 0
-    largest = leaves.agg(F.max("size")).first()[0] or 0
+    largest = leaves.agg(F.max("group_size")).first()[0] or 0
     while True:
         roots.append(nodes.where("size = 1").select("tree", F.col("digest").alias("root"), F.lit(depth).alias("depth")))
         if largest <= 1:
@@ -98,10 +86,10 @@ def build_manifest(rows: DataFrame, group: str, order: str, leaf: Column, keep:
     ``keep`` names further columns of the leaves. An empty table has no leaves and no root."""
     label = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     leaves = stored(rows.select(label.alias("tree"), F.col(order).alias("order"), leaf.alias("leaf"), *[c.alias(n) for n, c in (keep or {}).items()]), "merkle")
-    leaves = stored(numbered(leaves, ["order", "leaf"]).drop("order"), "merkle")
+    leaves = stored(positions(leaves, ["tree"], ["order", "leaf"]).drop("order"), "merkle")
     trees = grown(leaves)
     below = trees.roots.select(F.lit("top").alias("tree"), F.col("tree").alias("group"), F.col("root").alias("leaf"))
-    groups = stored(numbered(below, ["group"]), "merkle")
+    groups = stored(positions(below, ["tree"], ["group"]), "merkle")
     return Manifest(leaves, trees, groups, grown(groups))
 
 
