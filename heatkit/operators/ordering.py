@@ -15,6 +15,32 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heatkit.session import materialize
+
+
+def positions(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Adds ``position``, from 0 in ``order`` within each value of ``groups`` (columns without nulls), and
+    ``group_size``. All rows are sorted by ranges of group and order, and a range adds the sizes of those
+    before it, so no task holds a whole group, however few there are."""
+    ordered = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    # The id counts a partition's rows below bit 33 and the partitions above it.
+    placed = materialize(ordered.withColumn("_at", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_at", 33))
+    runs = placed.groupBy("_part", *groups).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")
+    starts = runs.select("_part", *groups, start.alias("_start"), F.sum("_n").over(whole).alias("group_size"))
+    return placed.join(starts, ["_part", *groups]).withColumn("position", F.col("_start") + F.col("_at")).select(*df.columns, "position", "group_size")
+
+
+def medians(df: DataFrame, groups: Sequence[str], value: str, out: str) -> DataFrame:
+    """The exact median of the non-null values of each group (the mean of the two middle ones of an even
+    number), for groups too large for one task."""
+    placed = positions(df.where(F.col(value).isNotNull()).select(*groups, value), groups, [value])
+    last = F.col("group_size") - 1
+    middle = F.col("position").isin(F.floor(last / 2), F.ceil(last / 2))
+    return placed.where(middle).groupBy(*groups).agg(F.avg(value).alias(out))
+
 
 def _n_ranges(spark: SparkSession, n_ranges: int | None) -> int:
     if n_ranges is not None:

@@ -100,3 +100,31 @@ def gap_stats(samples: DataFrame, key: str, t: str) -> DataFrame:
         F.max("_step").alias("max_gap_seconds"),
         F.count(F.when(F.pmod(F.col("_us"), F.lit(MICROS_PER_SECOND)) != 0, 1)).alias("n_off_second"),
     )
+
+
+def latest_and_so_far(
+    grid: DataFrame, key: str, t: str, begin: str, readings: tuple[DataFrame, str, Sequence[str]], amounts: tuple[DataFrame, str, str]
+) -> DataFrame:
+    """Adds to a grid of whole seconds ``t`` what other series have shown by then.
+
+    ``readings`` is a series, its time and columns: each second gets the columns of the latest row up to
+    it as they are, nulls included, as one struct ``reading`` (null before the first row). ``amounts`` is
+    a series, its time and a column whose non-null values up to each second add up to ``so_far``, 0
+    without any. Both series hold ``begin``, a time not after the key's grid.
+
+    A row shows from the next whole second on, and one from before the grid from ``begin`` on. Rows are
+    reduced to one per key and second first, so a long series before the grid costs no window."""
+    def shown(at: str) -> Column:
+        return F.greatest(-F.floor(-epoch_micros(at) / MICROS_PER_SECOND), F.floor(epoch_micros(begin) / MICROS_PER_SECOND)).cast("long").alias("_s")
+
+    series, at, columns = readings
+    latest = series.groupBy(key, shown(at)).agg(F.max_by(F.struct(at, *columns), at).alias("reading"))
+    series, at, column = amounts
+    added = series.groupBy(key, shown(at)).agg(F.sum(column).alias("_amount"))
+    seconds = grid.withColumn("_s", F.floor(epoch_micros(t) / MICROS_PER_SECOND).cast("long")).withColumn("_on_grid", F.lit(True))
+    every = seconds.unionByName(latest, allowMissingColumns=True).unionByName(added, allowMissingColumns=True)
+    upto = Window.partitionBy(key).orderBy("_s", F.col("_on_grid").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    found = every.withColumns(
+        {"reading": F.last("reading", ignorenulls=True).over(upto), "so_far": F.coalesce(F.sum("_amount").over(upto), F.lit(0.0))}
+    )
+    return found.where("_on_grid").select(*grid.columns, "reading", "so_far")

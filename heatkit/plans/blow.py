@@ -3,22 +3,26 @@ one-second series, its statistics and timing, and sampling-quality reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatkit.functions.scalars import (
+    MICROS_PER_SECOND,
+    epoch_micros,
     floor_seconds,
+    from_epoch_micros,
     from_epoch_seconds,
     safe_div,
     seconds_between,
     weekday_monday0,
 )
 from heatkit.operators.aggregates import signal_stat_exprs
-from heatkit.operators.joins import clip_to_interval
-from heatkit.operators.ordering import previous_in_order
-from heatkit.operators.timeseries import gap_stats, resample_linear
+from heatkit.operators.joins import attach_blocks, clip_to_cutoff, clip_to_interval
+from heatkit.operators.ordering import medians, previous_in_order
+from heatkit.operators.timeseries import gap_stats, latest_and_so_far, resample_linear
 from heatkit.plans import steel
 from heatkit.plans.common import KEY, blow_intervals, on_spine, spine
+from heatkit.session import materialize
 from heatkit.sources.tables import HeatSources
 
 # ---------------------------------------------------------------- builders on DataFrames
@@ -185,6 +189,96 @@ def series_outside_blow(spark: SparkSession, root: str) -> DataFrame:
     blow = blow_intervals(src.chronom)
     return _phase_counts(src.produv, "SEC", blow, "produv").unionByName(_phase_counts(src.gas, "Time", blow, "gas"))
 
+#: Oxygen flow in m3 per minute from which a heat is being blown, and the longest gap between two samples.
+BLOWING_FLOW, LONGEST_GAP = 100.0, 60
+#: Seconds of a heat's samples that are searched for runs together.
+SLOT_SECONDS = 3600
+
+
+def flow_runs(produv: DataFrame) -> DataFrame:
+    """Per heat: the longest unbroken run of samples with blowing flow (the earliest on ties), as
+    ``flow_start`` and ``flow_end``. Samples without a flow are left out.
+
+    Runs are found within slots of an hour, then put together across slots. A heat whose logger never
+    stopped thus spreads over many tasks, and only its runs meet."""
+    micros = epoch_micros("SEC")
+    rows = produv.where(F.col("RAS").isNotNull()).select(KEY, micros.alias("us"), (F.col("RAS") >= BLOWING_FLOW).alias("on"))
+    rows = rows.withColumn("slot", F.floor(F.col("us") / (SLOT_SECONDS * MICROS_PER_SECOND)))
+    slot = Window.partitionBy(KEY, "slot").orderBy("us")
+    gap = LONGEST_GAP * MICROS_PER_SECOND
+    new = ~F.coalesce(F.lag("on").over(slot) & (F.col("us") - F.lag("us").over(slot) <= gap), F.lit(False))
+    rows = rows.withColumns({"new": new, "first": F.lag("us").over(slot).isNull(), "last": F.lead("us").over(slot).isNull()})
+    rows = rows.withColumn("run", F.sum(F.col("new").cast("int")).over(slot)).where("on")
+    runs = rows.groupBy(KEY, "slot", "run").agg(F.min("us").alias("from"), F.max("us").alias("to"), F.max("first").alias("first"), F.max("last").alias("last"))
+    heat = Window.partitionBy(KEY).orderBy("from")
+    goes_on = F.col("first") & F.lag("last").over(heat) & (F.col("from") - F.lag("to").over(heat) <= gap)
+    runs = runs.withColumn("new", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn("run", F.sum("new").over(heat))
+    whole = runs.groupBy(KEY, "run").agg(F.min("from").alias("from"), F.max("to").alias("to"))
+    longest = whole.groupBy(KEY).agg(F.max_by(F.struct("from", "to"), F.struct(F.col("to") - F.col("from"), -F.col("from"))).alias("run"))
+    return longest.select(KEY, from_epoch_micros("run.from").alias("flow_start"), from_epoch_micros("run.to").alias("flow_end"))
+
+
+def recovered_blow_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per spine heat: its blow from the log, or where the log lacks it or its end, from the oxygen flow."""
+    src = HeatSources(spark, root)
+    logged = blow_intervals(src.chronom).where(F.col("VR_KON").isNotNull()).select(KEY, "VR_NACH", "VR_KON")
+    rows = attach_blocks(spine(src).select(KEY), [logged, flow_runs(src.produv)], KEY)
+    in_log = F.col("VR_KON").isNotNull()
+    return rows.select(
+        KEY,
+        F.when(in_log, "log").when(F.col("flow_start").isNotNull(), "flow").alias("source"),
+        F.when(in_log, F.col("VR_NACH")).otherwise(F.col("flow_start")).alias("VR_NACH"),
+        F.when(in_log, F.col("VR_KON")).otherwise(F.col("flow_end")).alias("VR_KON"),
+        "flow_start",
+        "flow_end",
+    )
+
+
+def practice_deviation(series: DataFrame, train_keys: DataFrame, steps: int = 100) -> DataFrame:
+    """Per heat of the one-second ``series``: root mean square difference of its flow and lance height from
+    the train heats' median course, both over ``steps`` equal parts of the blow."""
+    second = epoch_micros("SEC")
+    span = series.groupBy(KEY).agg(F.min(second).alias("from"), F.max(second).alias("to"))
+    share = F.coalesce(F.floor(steps * (second - F.col("from")) / F.nullif(F.col("to") - F.col("from"), F.lit(0))), F.lit(0))
+    placed = series.join(span, KEY).withColumn("step", F.least(share, F.lit(steps - 1)).cast("int"))
+    means = placed.groupBy(KEY, "step").agg(F.avg("RAS").alias("RAS"), F.avg("POL").alias("POL"))
+    long = means.select(KEY, "step", F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).alias("value")) for s in ("RAS", "POL")])).alias("at"))
+    long = materialize(long.select(KEY, "step", "at.*").where(F.col("value").isNotNull()))
+    usual = medians(long.join(train_keys, KEY, "left_semi"), ["signal", "step"], "value", "usual")
+    # at most ``steps`` rows a signal
+    apart = long.join(F.broadcast(usual), ["signal", "step"]).withColumn("square", F.pow(F.col("value") - F.col("usual"), 2))
+    deviation = {s: F.sqrt(F.avg(F.when(F.col("signal") == s, F.col("square")))) for s in ("RAS", "POL")}
+    return apart.groupBy(KEY).agg(deviation["RAS"].alias("ras_deviation"), deviation["POL"].alias("pol_deviation"))
+
+
+def blow_practice_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Per spine heat: how far its oxygen flow and lance height strayed from the shop's usual course."""
+    src = HeatSources(spark, root)
+    series = series_1hz(src.produv, blow_intervals(src.chronom))
+    return on_spine(src, practice_deviation(series, src.heat_target.select(KEY)))
+
+
+def aligned_process_series(spark: SparkSession, root: str) -> DataFrame:
+    """One row per heat and second of the blow: flow and lance height, the latest off-gas reading as it was
+    logged, and the oxygen and additives so far."""
+    from heatkit.plans.gas import gas_until_blow_end
+
+    src = HeatSources(spark, root)
+    blow = blow_intervals(src.chronom)
+    grid = series_1hz(src.produv, blow).select(KEY, "SEC", "RAS", "POL")
+    additions = clip_to_cutoff(src.sip, blow, KEY, "DAT_OTD", "VR_KON", carry=["VR_NACH"])
+    channels = ["V", "T", "O2", "CO", "CO2"]
+    found = latest_and_so_far(
+        grid, KEY, "SEC", "VR_NACH", (gas_until_blow_end(src.gas, blow), "Time", channels), (additions, "DAT_OTD", "VSSYP")
+    )
+    upto = Window.partitionBy(KEY).orderBy("SEC").rowsBetween(Window.unboundedPreceding, 0)
+    return found.select(
+        *grid.columns,
+        F.col("reading.Time").alias("gas_time"),
+        *[F.col(f"reading.{c}").alias(f"gas_{c}") for c in channels],
+        F.coalesce(F.sum("RAS").over(upto), F.lit(0.0)).alias("O2_blown"),
+        F.col("so_far").alias("additives"),
+    )
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -288,3 +382,45 @@ SELECT 'gas', g.NPLV, count(*) FILTER (WHERE g.Time < b.VR_NACH), count(*) FILTE
   count(*) FILTER (WHERE g.Time > b.VR_KON)
 FROM gas g JOIN ({BLOW_SQL}) b ON b.NPLV = g.NPLV GROUP BY g.NPLV
 """
+
+RECOVERED_BLOW_INTERVALS_SQL = f"""
+WITH r AS (
+  SELECT NPLV, SEC, RAS >= 100 AS on_, lag(RAS >= 100) OVER w AND epoch_us(SEC) - epoch_us(lag(SEC) OVER w) <= 60000000 AS goes_on
+  FROM produv WHERE RAS IS NOT NULL WINDOW w AS (PARTITION BY NPLV ORDER BY SEC)
+), n AS (
+  SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY NPLV ORDER BY SEC) AS run FROM r
+), s AS (
+  SELECT NPLV, run, min(SEC) AS f, max(SEC) AS t FROM n WHERE on_ GROUP BY NPLV, run
+), l AS (
+  SELECT *, row_number() OVER (PARTITION BY NPLV ORDER BY t - f DESC, f) AS rn FROM s
+)
+SELECT sp.NPLV, CASE WHEN b.NPLV IS NOT NULL THEN 'log' WHEN l.f IS NOT NULL THEN 'flow' END AS source,
+  CASE WHEN b.NPLV IS NOT NULL THEN b.VR_NACH ELSE l.f END AS VR_NACH, CASE WHEN b.NPLV IS NOT NULL THEN b.VR_KON ELSE l.t END AS VR_KON,
+  l.f AS flow_start, l.t AS flow_end
+FROM ({SPINE_SQL}) sp LEFT JOIN (SELECT * FROM ({BLOW_SQL}) WHERE VR_KON IS NOT NULL) b ON b.NPLV = sp.NPLV
+LEFT JOIN l ON l.NPLV = sp.NPLV AND l.rn = 1
+"""
+
+BLOW_PRACTICE_DEVIATION_SQL = f"""
+WITH g AS (SELECT NPLV, epoch_us(SEC) AS us, RAS, POL FROM ({BLOW_SERIES_1HZ_SQL})),
+b AS (SELECT NPLV, min(us) AS f, max(us) AS t FROM g GROUP BY NPLV),
+m AS (
+  SELECT NPLV, CASE WHEN t = f THEN 0 ELSE least(floor(100 * (us - f) / (t - f)), 99) END AS step, avg(RAS) AS r, avg(POL) AS p
+  FROM g JOIN b USING (NPLV) GROUP BY ALL
+),
+u AS (SELECT step, median(r) AS ur, median(p) AS up FROM m WHERE NPLV IN (SELECT NPLV FROM heat_target) GROUP BY step),
+d AS (SELECT NPLV, sqrt(avg((r - ur) ** 2)) AS ras_deviation, sqrt(avg((p - up) ** 2)) AS pol_deviation FROM m JOIN u USING (step) GROUP BY NPLV)
+SELECT s.NPLV, d.ras_deviation, d.pol_deviation FROM ({SPINE_SQL}) s LEFT JOIN d ON d.NPLV = s.NPLV
+"""
+
+ALIGNED_PROCESS_SERIES_SQL = f"""
+WITH b AS ({BLOW_SQL}), g AS (SELECT NPLV, SEC, RAS, POL FROM ({BLOW_SERIES_1HZ_SQL})),
+o AS (SELECT DISTINCT o.NPLV, o.Time, o.V, o.T, o.O2, o.CO, o.CO2 FROM gas o JOIN b ON b.NPLV = o.NPLV AND o.Time <= b.VR_KON),
+a AS (
+  SELECT g.NPLV, g.SEC, sum(s.VSSYP) AS w FROM g JOIN b ON b.NPLV = g.NPLV
+  JOIN sip s ON s.NPLV = g.NPLV AND s.DAT_OTD <= g.SEC AND s.DAT_OTD <= b.VR_KON GROUP BY ALL
+)
+SELECT g.NPLV, g.SEC, g.RAS, g.POL, o.Time AS gas_time, o.V AS gas_V, o.T AS gas_T, o.O2 AS gas_O2, o.CO AS gas_CO, o.CO2 AS gas_CO2,
+  coalesce(sum(g.RAS) OVER (PARTITION BY g.NPLV ORDER BY g.SEC), 0) AS O2_blown, coalesce(a.w, 0) AS additives
+FROM g ASOF LEFT JOIN o ON o.NPLV = g.NPLV AND g.SEC >= o.Time LEFT JOIN a ON a.NPLV = g.NPLV AND a.SEC = g.SEC
+"""

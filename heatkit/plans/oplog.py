@@ -3,14 +3,17 @@ pre-blow statistics, operation counts up to the blow, and heats without a blow."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatkit.functions.scalars import in_calendar_year, seconds_between
+from heatkit.functions.scalars import in_calendar_year, safe_div, seconds_between
 from heatkit.operators.aggregates import zero_sum
+from heatkit.operators.joins import attach_blocks
+from heatkit.operators.ordering import medians
 from heatkit.plans import steel
 from heatkit.plans.common import (
     KEY,
+    blow_intervals,
     cleaned_log,
     dated_log,
     misdated_log,
@@ -18,7 +21,7 @@ from heatkit.plans.common import (
     operation_vocabulary_of,
     spine,
 )
-from heatkit.session import new_run_dir, state_path
+from heatkit.session import materialize, new_run_dir, state_path
 from heatkit.sources.tables import HeatSources
 
 PRE_BLOW_COLUMNS = [
@@ -216,3 +219,67 @@ SELECT d.NPLV, d.NOP, count(*) AS n_ops, sum((epoch_us(d.VR_KON) - epoch_us(d.VR
   (epoch_us(min(a.anchor)) - epoch_us(min(d.VR_NACH))) / 1e6 AS first_start_to_blow_seconds
 FROM d LEFT JOIN a ON a.NPLV = d.NPLV GROUP BY d.NPLV, d.NOP
 """
+
+
+def operation_flow_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of operation names that follow each other within a heat: how often, in how many heats, and
+    the median and total seconds from the end of one to the start of the next (negative if they
+    overlap, null if no end is logged). An operation entered twice counts once."""
+    log = dated_log(HeatSources(spark, root).chronom).select(KEY, "NOP", "VR_NACH", "VR_KON", "O2").distinct()
+    heat = Window.partitionBy(KEY).orderBy("VR_NACH", "NOP", F.col("VR_KON").asc_nulls_first(), F.col("O2").asc_nulls_first())
+    following = F.lead(F.struct("NOP", "VR_NACH")).over(heat)
+    steps = log.withColumn("next", following).where(F.col("next").isNotNull())
+    names = ["from_nop", "to_nop"]
+    steps = materialize(steps.select(KEY, F.col("NOP").alias("from_nop"), F.col("next.NOP").alias("to_nop"), seconds_between("next.VR_NACH", "VR_KON").alias("wait")))
+    # heats are counted per pair before they are summed, as one pair may hold much of the log
+    per_heat = steps.groupBy(*names, KEY).agg(F.count(F.lit(1)).alias("n"), F.sum("wait").alias("wait"))
+    pairs = per_heat.groupBy(*names).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_heats"), F.sum("wait").alias("total_wait"))
+    return pairs.join(medians(steps, names, "wait", "median_wait"), names, "left").select(*names, "n", "n_heats", "median_wait", "total_wait")
+
+
+OPERATION_FLOW_GRAPH_SQL = f"""
+WITH d AS (SELECT DISTINCT NPLV, NOP, VR_NACH, VR_KON, O2 FROM ({_DATED_SQL})),
+n AS (
+  SELECT NPLV, NOP AS from_nop, lead(NOP) OVER w AS to_nop, (epoch_us(lead(VR_NACH) OVER w) - epoch_us(VR_KON)) / 1e6 AS wait
+  FROM d WINDOW w AS (PARTITION BY NPLV ORDER BY VR_NACH, NOP COLLATE "C", VR_KON NULLS FIRST, O2 NULLS FIRST)
+)
+SELECT from_nop, to_nop, count(*) AS n, count(DISTINCT NPLV) AS n_heats, median(wait) AS median_wait, sum(wait) AS total_wait
+FROM n WHERE to_nop IS NOT NULL GROUP BY from_nop, to_nop
+"""
+
+
+def reblow_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of the blow and steel grade: heats, those blown again for temperature, for carbon and for
+    either, oxygen per tonne of iron, and mean end temperature and carbon."""
+    src = HeatSources(spark, root)
+    # of metadata rows with the same earliest start, the grade that sorts first
+    grade = src.plavki.groupBy(KEY).agg(F.min(F.struct("plavka_VR_NACH", "plavka_NMZ")).alias("_first")).select(KEY, F.col("_first.plavka_NMZ").alias("grade"))
+    reblows = pre_blow_block(dated_log(src.chronom)).select(KEY, "HAS_DODUVKA_T", "HAS_DODUVKA_C")
+    rows = blow_intervals(src.chronom).join(spine(src), KEY)
+    rows = attach_blocks(rows, [grade, reblows, src.chugun.select(KEY, "VES")], KEY)
+    both = F.col("O2").isNotNull() & F.col("VES").isNotNull()
+    t, c = F.col("HAS_DODUVKA_T").isNotNull(), F.col("HAS_DODUVKA_C").isNotNull()
+    return rows.groupBy(F.trunc("VR_NACH", "month").alias("month"), "grade").agg(
+        F.count(F.lit(1)).alias("n_heats"),
+        F.count_if(t).alias("n_reblow_t"),
+        F.count_if(c).alias("n_reblow_c"),
+        F.count_if(t | c).alias("n_reblow"),
+        safe_div(F.sum(F.when(both, F.col("O2"))), F.sum(F.when(both, F.col("VES"))) / 1000).alias("o2_per_tonne"),
+        F.avg("TST").alias("tst_mean"),
+        F.avg("C").alias("c_mean"),
+    )
+
+
+REBLOW_REPORT_SQL = f"""
+WITH b AS (SELECT * FROM ({_DATED_SQL}) WHERE NOP = 'Продувка'),
+s AS (SELECT NPLV, TST, C FROM heat_target UNION ALL SELECT NPLV, NULL, NULL FROM heat_submission),
+g AS (SELECT NPLV, plavka_NMZ, row_number() OVER (PARTITION BY NPLV ORDER BY plavka_VR_NACH, plavka_NMZ COLLATE "C") AS rn FROM plavki),
+p AS (SELECT NPLV, HAS_DODUVKA_T = 1 AS t, HAS_DODUVKA_C = 1 AS c FROM ({PRE_BLOW_LOG_STATS_SQL}))
+SELECT date_trunc('month', b.VR_NACH)::DATE AS month, g.plavka_NMZ AS grade, count(*) AS n_heats,
+  count(*) FILTER (WHERE p.t) AS n_reblow_t, count(*) FILTER (WHERE p.c) AS n_reblow_c,
+  count(*) FILTER (WHERE coalesce(p.t, false) OR coalesce(p.c, false)) AS n_reblow,
+  sum(b.O2) FILTER (WHERE c.VES IS NOT NULL) / NULLIF(sum(c.VES) FILTER (WHERE b.O2 IS NOT NULL) / 1000, 0) AS o2_per_tonne,
+  avg(s.TST) AS tst_mean, avg(s.C) AS c_mean
+FROM b JOIN s ON s.NPLV = b.NPLV LEFT JOIN g ON g.NPLV = b.NPLV AND g.rn = 1 LEFT JOIN p ON p.NPLV = b.NPLV LEFT JOIN chugun c ON c.NPLV = b.NPLV
+GROUP BY ALL
+"""

@@ -32,6 +32,11 @@ CASES = [
     (blow.time_since_last_blow, blow.TIME_SINCE_LAST_BLOW_SQL),
     (blow.blow_series_gaps, blow.BLOW_SERIES_GAPS_SQL),
     (blow.series_outside_blow, blow.SERIES_OUTSIDE_BLOW_SQL),
+    (blow.recovered_blow_intervals, blow.RECOVERED_BLOW_INTERVALS_SQL),
+    (blow.blow_practice_deviation, blow.BLOW_PRACTICE_DEVIATION_SQL),
+    (blow.aligned_process_series, blow.ALIGNED_PROCESS_SERIES_SQL),
+    (oplog.operation_flow_graph, oplog.OPERATION_FLOW_GRAPH_SQL),
+    (oplog.reblow_report, oplog.REBLOW_REPORT_SQL),
     (gas.gas_series_clean, gas.GAS_SERIES_CLEAN_SQL),
     (gas.gas_channel_means, gas.GAS_CHANNEL_MEANS_SQL),
     (gas.gas_last_snapshot, gas.GAS_LAST_SNAPSHOT_SQL),
