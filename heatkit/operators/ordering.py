@@ -33,6 +33,13 @@ def positions(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Dat
     return placed.join(starts, ["_part", *groups]).withColumn("position", F.col("_start") + F.col("_at")).select(*df.columns, "position", "group_size")
 
 
+def mean_ranks(df: DataFrame, groups: Sequence[str], value: str, out: str) -> DataFrame:
+    """Adds ``out``: the rank of ``value`` within its group, from 1; equal values share their mean rank."""
+    placed = positions(df, groups, [value])
+    ties = Window.partitionBy(*groups, value)
+    return placed.withColumn(out, F.avg("position").over(ties) + 1).drop("position", "group_size")
+
+
 def medians(df: DataFrame, groups: Sequence[str], value: str, out: str) -> DataFrame:
     """The exact median of the non-null values of each group (the mean of the two middle ones of an even
     number), for groups too large for one task."""
