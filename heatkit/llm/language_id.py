@@ -44,8 +44,11 @@ def gram_counts(text: str) -> np.ndarray:
 
 def vectors(texts: list[str], idf: np.ndarray) -> np.ndarray:
     """Normalised TF-IDF rows; a text without n-grams is a zero row."""
-    rows = np.stack([np.log1p(gram_counts(t)) * idf for t in texts]).astype("f4")
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    rows = np.empty((len(texts), DIMENSIONS), "f4")
+    for row, text in zip(rows, texts):
+        row[:] = np.log1p(gram_counts(text)) * idf
+        row /= max(float(np.linalg.norm(row)), 1e-9)
+    return rows
 
 
 def clustered(rows: np.ndarray, k: int, steps: int = 10) -> tuple[np.ndarray, np.ndarray]:

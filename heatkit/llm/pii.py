@@ -119,7 +119,7 @@ KINDS = (
 
 
 def _located(text: Column, kind: Kind) -> Column:
-    """An array of ``(start, end, rank, kind, score)`` of the valid matches of a non-null text."""
+    """An array of ``(start, rank, end, kind, score)`` of the valid matches of a non-null text."""
     rank = [k.name for k in KINDS].index(kind.name)
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"), found.alias("match"))
@@ -137,14 +137,28 @@ def _located(text: Column, kind: Kind) -> Column:
         before = F.greatest(span["start"] - CONTEXT, F.lit(0))
         near = F.lower(F.substr(text, before + 1, span["end"] + CONTEXT - before))
         score = F.when(F.regexp_like(near, F.lit(kind.words)), kind.near).otherwise(kind.alone)
-        return F.struct(span["start"], span["end"], F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), score.alias("score"))
+        return F.struct(span["start"], F.lit(rank).alias("rank"), span["end"], F.lit(kind.name).alias("kind"), score.alias("score"))
 
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), placed, lambda state: state["spans"])
+    # Every step copies the spans before it, so they are collected in short runs.
+    def run(state: Column, part: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), none.alias("spans"))
+        spans = F.aggregate(part, begin, placed)
+        return F.struct(spans["at"].alias("at"), F.concat(state["runs"], F.array(spans["spans"])).alias("runs"))
+
+    def in_runs(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(RUN)), lambda first: F.slice(pairs, first, F.lit(RUN)))
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,match:string>>>").alias("runs"))
+    # An array of one, so that the matches are found once and not for every run.
+    runs = F.flatten(F.transform(F.array(pairs), in_runs))
+    spans = F.aggregate(runs, begin, run, lambda state: F.flatten(state["runs"]))
     valid = F.transform(F.filter(spans, lambda span: kind.valid(span["match"])), scored)
     return F.when(F.regexp_like(text, F.lit(kind.pattern)), valid).otherwise(F.array().cast(SPANS))
 
 
-SPANS = "array<struct<start:int,end:int,rank:int,kind:string,score:double>>"
+#: Matches whose places are summed up together.
+RUN = 64
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

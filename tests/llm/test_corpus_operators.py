@@ -275,3 +275,12 @@ def test_votes_of_a_thinned_class_count_for_all_its_texts():
     assert score == pytest.approx(sum(labels) / len(labels), abs=0.01)
     thinned = toxicity.build_index(["one text", "other text"], [1, 0], [1, 2], [1.0, 9.0])
     assert thinned.score(None)[0] == pytest.approx(0.1)
+
+
+def test_spans_of_equal_start_follow_the_order_of_kinds(spark):
+    text = "mail 10.0.0.5@host.example or " + " ".join(f"user{i}@host{i}.example" for i in range(200))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = pii.find_personal_data(docs).select(pii.listed(F.col("pii"))).first()[0].split(",")
+    assert spans[:2] == ["email:5:26", "ip:5:13"]
+    emails = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    assert [s for s in spans if s.startswith("email")] == [f"email:{a}:{b}" for a, b in emails]
