@@ -102,9 +102,11 @@ def near_words(words: DataFrame) -> DataFrame:
         halves += [F.struct(length.alias("of"), F.lit(1).alias("side"), F.substring("word", half - length, length - half).alias("text"))]
     every = F.flatten(F.transform(F.array(*halves), lambda half: F.transform("choices", lambda choice: F.xxhash64(half, choice))))
     one = chosen.select("word", "bits", F.explode(every).alias("signature"))
-    other = one.select(F.col("word").alias("near"), F.col("bits").alias("near_bits"), "signature")
-    alike = (F.bit_count(F.col("bits").bitwiseXOR(F.col("near_bits"))) <= 2) & (F.col("word") < F.col("near"))
-    pairs = one.join(other, "signature").where(alike & (F.levenshtein("word", "near", 1) == 1)).select("word", "near").distinct()
+    # Joined under two names, not with renamed columns, so that Spark sees that both sides are the same.
+    a, b = (lambda name: F.col(f"a.{name}")), (lambda name: F.col(f"b.{name}"))
+    alike = (F.bit_count(a("bits").bitwiseXOR(b("bits"))) <= 2) & (a("word") < b("word")) & (F.levenshtein(a("word"), b("word"), 1) == 1)
+    pairs = one.alias("a").join(one.alias("b"), (a("signature") == b("signature")) & alike)
+    pairs = pairs.select(a("word").alias("word"), b("word").alias("near")).distinct()
     return pairs.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))).alias("pair")).select("pair.*")
 
 
