@@ -144,7 +144,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         rows = [r for at in range(0, len(texts), 256) for r in model.predict(texts.iloc[at : at + 256].tolist())]
         return pd.DataFrame(rows, columns=["lang_pred", "lang_score", "lang_rejected"])
 
-    found = kept.withColumn("_found", predicted("text"))
+    # Called once a row: a filter on the result must not predict again, in further Python workers.
+    found = kept.withColumn("_found", predicted.asNondeterministic()("text"))
     return found.select(*[F.col(f"`{c}`") for c in kept.columns], "_found.*")
 
 
