@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatkit.llm.storage import release_memory
+
 DIMENSIONS = 8192
 CENTROIDS = 4
 #: Labelled texts of each language, about, that its centroids are fitted on; picked by hash.
@@ -118,6 +120,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
         if n:
             columns = [pa.array(np.arange(-1, DIMENSIONS)), pa.array(np.append(n, held))]
             yield pa.RecordBatch.from_arrays(columns, ["gram", "texts"])
+        release_memory()
 
     counted = labelled.select("text").mapInArrow(frequencies, "gram long, texts long")
     held = {r[0]: r[1] for r in counted.groupBy("gram").agg(F.sum("texts")).collect()}
@@ -126,6 +129,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     def centroids(texts: pd.DataFrame) -> pd.DataFrame:
         # In order, as the first of equally good rows becomes a centroid.
         centres, typical = clustered(vectors(sorted(texts["text"]), idf), CENTROIDS)
+        release_memory()
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "centre": list(centres), "typical": typical})
 
     fitted = language_sample(labelled).groupBy("lang").applyInPandas(centroids, "lang string, centre array<float>, typical double").collect()
@@ -142,6 +146,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.pandas_udf("lang_pred string, lang_score double, lang_rejected boolean")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         rows = [r for at in range(0, len(texts), 256) for r in model.predict(texts.iloc[at : at + 256].tolist())]
+        release_memory()
         return pd.DataFrame(rows, columns=["lang_pred", "lang_score", "lang_rejected"])
 
     # Called once a row: a filter on the result must not predict again, in further Python workers.

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatkit.llm.components import connected
+from heatkit.llm.storage import release_memory
 from heatkit.session import materialize
 
 WORDS = 5
@@ -67,6 +68,7 @@ def _mapped(docs: DataFrame, schema: str, rows_of) -> DataFrame:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 yield rows_of(part.column(0), [shingles(t.as_py()) for t in part.column(1)])
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 

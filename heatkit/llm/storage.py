@@ -8,9 +8,11 @@ Spark's commit protocol to any file system Spark can write, and a lost task is s
 
 from __future__ import annotations
 
+import ctypes
 import struct
 from collections.abc import Iterator
 
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,15 @@ BLOCK_BYTES = 4 << 20
 BLOCKS_PER_FILE = 8
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system, where the C library can. Python workers outlive their task, and
+    what one stage freed but kept is missing in the next."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def skippable(magic: int, content: bytes) -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
