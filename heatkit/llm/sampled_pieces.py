@@ -192,7 +192,9 @@ def encode_pieces(docs: DataFrame, model_file: str, seed: int = 0) -> DataFrame:
                 offsets = np.append(0, np.cumsum([len(ids) for ids in found])).astype("i4")
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(same)], ["doc_id", "piece_ids", "lossless"])
-        release_memory()
+                # Before the next lattice is built, which takes the most.
+                del texts, found, same, offsets, ids
+                release_memory()
 
     key = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.lit(seed))
     return docs.select(F.col("doc_id").cast("long"), "text", key).mapInArrow(encoded, "doc_id long, piece_ids array<int>, lossless boolean")
