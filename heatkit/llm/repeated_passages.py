@@ -2,7 +2,8 @@
 
 A cover sample of text positions stands for all suffixes: every hundred-byte window has one sampled
 position, chosen by its content, so equal windows have theirs at the same offset. Sampled suffixes are
-sorted into buckets by the bytes they start with. A suffix alone in its bucket can't repeat and is
+sorted into buckets by the bytes they start with. The longer part of a window lies before or after its
+sample's bytes, so a suffix that shares neither side with another of its bucket can't repeat and is
 dropped; of the others, one bucket at a time, the windows around the sample are compared in the order
 of the corpus. A phrase shorter than a window can put very many different suffixes into one bucket;
 the windows of such a bucket are dealt out by their own bytes, so no bucket's distinct windows are many.
@@ -19,8 +20,6 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatkit.session import materialize
-
 WINDOW = 100
 #: Bytes by which suffixes are put into buckets: a power of two.
 GRAM = 32
@@ -32,9 +31,9 @@ KNOWN = 200_000
 POSITION_BITS = np.uint64((1 << 23) - 1)
 
 
-def cover_sample(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sampled positions of a text, the hash of the gram at each, and the first and last window that
-    it stands for. Texts shorter than a window have none."""
+def cover_sample(data: bytes) -> tuple[np.ndarray, ...]:
+    """Sampled positions of a text, the hash of the gram at each, the first and last window that it stands
+    for, and 16 bits each of the hashes of the grams before and after. Texts shorter than a window have none."""
     found = []
     for at in range(0, len(data) - WINDOW + 1, CHUNK):
         part = np.frombuffer(data[at : at + CHUNK + WINDOW - 1], "u1")
@@ -52,14 +51,27 @@ def cover_sample(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         places = (least & POSITION_BITS).astype("i8")
         first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
         last = np.append(first[1:], len(places)) - 1
-        found.append((places[first] + at, grams[places[first]].view("i8"), first + at, last + at))
-    return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else tuple(np.empty((4, 0), "i8"))
+        at_gram = places[first]
+        before, after = grams[np.maximum(at_gram - GRAM, 0)], grams[np.minimum(at_gram + GRAM, len(grams) - 1)]
+        sides = (before >> np.uint64(48) << np.uint64(16) | after >> np.uint64(48)).astype("i8")
+        found.append((at_gram + at, grams[at_gram].view("i8"), first + at, last + at, sides))
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else tuple(np.empty((5, 0), "i8"))
+
+
+def shares_a_side(grams: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Whether another sample has the same gram and the same bytes before it, or the same after it. Equal
+    windows always do: at least ``GRAM`` bytes of a window lie on one side of its gram."""
+    shared = np.zeros(len(grams), bool)
+    for side in (sides >> 16 & 0xFFFF, sides & 0xFFFF):
+        _, which, times = np.unique(grams ^ side << 20, return_inverse=True, return_counts=True)
+        shared |= times[which] > 1
+    return shared
 
 
 def repeated_samples(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``first`` and ``last`` window and ``gram`` of samples whose gram occurs elsewhere,
-    and whether it is ``crowded``: it has ``CROWDED`` samples or more."""
-    names = ["gram", "doc_id", "first", "last", "crowded"]
+    """``doc_id``, ``first`` and ``last`` window and ``gram`` of samples that share their gram and a side of
+    it with another, and whether the gram is ``crowded``: it has ``CROWDED`` samples or more."""
+    names = ["gram", "doc_id", "first", "last", "crowded", "sides"]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task that has sent a crowd of one gram knows it for crowded. Further ones need no counting
@@ -67,7 +79,7 @@ def repeated_samples(docs: DataFrame) -> DataFrame:
         times: dict[int, int] = {}
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                _, grams, first, last = cover_sample((text.as_py() or "").encode())
+                _, grams, first, last, sides = cover_sample((text.as_py() or "").encode())
                 if len(grams):
                     crowded = np.zeros(len(grams), bool)
                     for i, gram in enumerate(grams.tolist()):
@@ -78,7 +90,7 @@ def repeated_samples(docs: DataFrame) -> DataFrame:
                     if len(times) > KNOWN:
                         times.clear()
                     grams[crowded] = [hash((doc_id, i)) for i in np.flatnonzero(crowded).tolist()]
-                    columns = [grams, np.full(len(grams), doc_id), first.astype("i4"), last.astype("i4"), crowded]
+                    columns = [grams, np.full(len(grams), doc_id), first.astype("i4"), last.astype("i4"), crowded, sides.astype("u4").view("i4")]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,12 +107,13 @@ def repeated_samples(docs: DataFrame) -> DataFrame:
             done = len(grams) if crowded[-1] else starts[-1]
             held = rows.slice(done)
             flags = np.repeat(crowded, sizes) | rows.column(4).to_numpy(zero_copy_only=False)
-            kept = pa.array((flags | np.repeat(sizes > 1, sizes))[:done])
-            yield pa.RecordBatch.from_arrays([*rows.columns[:4], pa.array(flags)], names).slice(0, done).filter(kept)
+            kept = flags[:done] | shares_a_side(grams[:done], rows.column(5).to_numpy()[:done].astype("i8"))
+            yield pa.RecordBatch.from_arrays([*rows.columns[:4], pa.array(flags), rows.column(5)], names).slice(0, done).filter(pa.array(kept))
         if held is not None:
-            yield held if held.num_rows > 1 else held.filter(held.column(4))
+            alike = shares_a_side(held.column(0).to_numpy(), held.column(5).to_numpy().astype("i8"))
+            yield held.filter(pa.array(alike | held.column(4).to_numpy(zero_copy_only=False)))
 
-    schema = "gram long, doc_id long, first int, last int, crowded boolean"
+    schema = "gram long, doc_id long, first int, last int, crowded boolean, sides int"
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(sample, schema)
     return rows.repartition("gram").sortWithinPartitions("gram").mapInArrow(shared, schema)
 
@@ -128,7 +141,9 @@ def bucketed_contexts(docs: DataFrame) -> DataFrame:
         seen: set[bytes] = set()
         for batch in batches:
             for doc_id, text, samples in zip(*batch.columns, strict=True):
-                data, rows = text.as_py().encode(), []
+                if not samples.is_valid:
+                    continue
+                data, rows = (text.as_py() or "").encode(), []
                 for first, last, gram, crowded in sorted((r["first"], r["last"], r["gram"], r["crowded"]) for r in samples.as_py()):
                     context = data[first : last + WINDOW]
                     if len(context) < WINDOW:
@@ -160,7 +175,8 @@ def bucketed_contexts(docs: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["gram", "doc_id", "first", "stop", "context"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null").join(samples, "doc_id")
+    # No filter and an outer join, so that this shuffle of the texts also serves when they are cut.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(samples, "doc_id", "left")
     return texts.sortWithinPartitions("doc_id").mapInArrow(contexts, "gram long, doc_id long, first int, stop int, context binary")
 
 
@@ -202,7 +218,6 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     texts, and texts under a hundred bytes, lose nothing; nor do documents without an id. Rows that
     repeat an id lose what any of them would."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = materialize(repeated_spans(docs))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<array<int>>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +238,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             kinds = [pa.int64()] * 4 + [pa.string(), pa.list_(pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    return docs.join(spans, "doc_id", "left").mapInArrow(cut, schema)
+    return docs.join(repeated_spans(docs), "doc_id", "left").mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
