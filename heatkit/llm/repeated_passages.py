@@ -4,9 +4,10 @@ A cover sample of text positions stands for all suffixes: every hundred-byte win
 position, chosen by its content, so equal windows have theirs at the same offset. Sampled suffixes are
 sorted into buckets by the bytes they start with. The longer part of a window lies before or after its
 sample's bytes, so a suffix that shares neither side with another of its bucket can't repeat and is
-dropped; of the others, one bucket at a time, the windows around the sample are compared in the order
-of the corpus. A phrase shorter than a window can put very many different suffixes into one bucket;
-the windows of such a bucket are dealt out by their own bytes, so no bucket's distinct windows are many.
+dropped. If all the windows that a sample stands for are met again, its hash tells. For the others, one
+bucket at a time, the windows around the sample are compared in the order of the corpus. A phrase
+shorter than a window can put very many different suffixes into one bucket; the windows of such a
+bucket are dealt out by their own bytes, so no bucket's distinct windows are many.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ GRAM = 32
 CHUNK = 4 << 20
 #: Buckets of this many suffixes or more are dealt out by window.
 CROWDED = 1000
-#: Contexts and windows that a task remembers to recognise whole repeats before they are shuffled.
-KNOWN = 200_000
+#: Contexts and windows that a task remembers to recognise repeats before they are shuffled.
+KNOWN = 500_000
+#: States of a sample.
+PLAIN, CROWD, WHOLE = range(3)
 POSITION_BITS = np.uint64((1 << 23) - 1)
 
 
@@ -68,30 +71,66 @@ def shares_a_side(grams: np.ndarray, sides: np.ndarray) -> np.ndarray:
     return shared
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that touch or overlap made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def repeated_samples(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``first`` and ``last`` window and ``gram`` of samples that share their gram and a side of
-    it with another, and whether the gram is ``crowded``: it has ``CROWDED`` samples or more."""
-    names = ["gram", "doc_id", "first", "last", "crowded", "sides"]
+    """What may repeat, or does: ``doc_id`` and the bytes from ``first`` to ``stop``, with their ``state``. A
+    ``WHOLE`` one is known to occur earlier. Others are the windows around a sample that shares its ``gram`` and
+    a side of it with different text; those in the ``CROWD`` have a gram of ``CROWDED`` samples or more."""
+    names = ["gram", "doc_id", "first", "stop", "state", "sides", "digest"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int8(), pa.int32(), pa.int64()]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task that has sent a crowd of one gram knows it for crowded. Further ones need no counting
-        # and go to any task.
+        # and go to any task. So do passages that the task has met in a document of no larger id, in one row
+        # for as long as they go on.
         times: dict[int, int] = {}
+        known: dict[int, int] = {}
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                _, grams, first, last, sides = cover_sample((text.as_py() or "").encode())
-                if len(grams):
-                    crowded = np.zeros(len(grams), bool)
-                    for i, gram in enumerate(grams.tolist()):
-                        if (n := times.get(gram, 0)) < CROWDED:
-                            times[gram] = n + 1
-                        else:
-                            crowded[i] = True
-                    if len(times) > KNOWN:
-                        times.clear()
-                    grams[crowded] = [hash((doc_id, i)) for i in np.flatnonzero(crowded).tolist()]
-                    columns = [grams, np.full(len(grams), doc_id), first.astype("i4"), last.astype("i4"), crowded, sides.astype("u4").view("i4")]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+                data = (text.as_py() or "").encode()
+                _, grams, firsts, lasts, sides = cover_sample(data)
+                rows, repeats = [], []
+                for gram, first, last, side in zip(grams.tolist(), firsts.tolist(), lasts.tolist(), sides.tolist(), strict=True):
+                    stop = last + WINDOW
+                    digest = xxhash.xxh3_64_intdigest(data[first:stop]) - (1 << 63)
+                    if known.get(digest, doc_id + 1) <= doc_id:
+                        repeats.append((first, stop))
+                        continue
+                    known[digest] = doc_id
+                    times[gram] = n = times.get(gram, 0) + 1
+                    rows.append((gram, first, stop, PLAIN, side, digest) if n <= CROWDED else (hash((doc_id, first)), first, stop, CROWD, side, digest))
+                rows += [(hash((doc_id, start)), start, stop, WHOLE, 0, start) for start, stop in merged(repeats)]
+                for memory in (times, known):
+                    if len(memory) > KNOWN:
+                        memory.clear()
+                if rows:
+                    grams, firsts, stops, states, sides, digests = zip(*rows, strict=True)
+                    sides = np.array(sides, "u4").view("i4")
+                    columns = [grams, [doc_id] * len(rows), firsts, stops, states, sides, digests]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+    def compared(rows: pa.RecordBatch, crowded: np.ndarray) -> pa.RecordBatch:
+        """The rows to pass on, given all of a gram or a part of a crowd."""
+        grams, sides, digests = (rows.column(i).to_numpy() for i in (0, 5, 6))
+        states = np.where(crowded & (rows.column(4).to_numpy() == PLAIN), CROWD, rows.column(4).to_numpy())
+        # Rows are in the order of the corpus: all but the first of equal ones repeat.
+        again = np.ones(len(grams), bool)
+        again[np.unique(grams * 3 ^ digests, return_index=True)[1]] = False
+        states[again] = WHOLE
+        kept, different = states != PLAIN, np.flatnonzero(states == PLAIN)
+        kept[different] = shares_a_side(grams[different], sides[different].astype("i8"))
+        columns = [*rows.columns[:4], pa.array(states, pa.int8())]
+        return pa.RecordBatch.from_arrays(columns, names[:5]).filter(pa.array(kept))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come by gram. Those of the last gram wait for the next batch until they are a crowd.
@@ -106,74 +145,51 @@ def repeated_samples(docs: DataFrame) -> DataFrame:
             crowd = grams[-1] if crowded[-1] else None
             done = len(grams) if crowded[-1] else starts[-1]
             held = rows.slice(done)
-            flags = np.repeat(crowded, sizes) | rows.column(4).to_numpy(zero_copy_only=False)
-            kept = flags[:done] | shares_a_side(grams[:done], rows.column(5).to_numpy()[:done].astype("i8"))
-            yield pa.RecordBatch.from_arrays([*rows.columns[:4], pa.array(flags), rows.column(5)], names).slice(0, done).filter(pa.array(kept))
+            yield compared(rows.slice(0, done), np.repeat(crowded, sizes)[:done])
         if held is not None:
-            alike = shares_a_side(held.column(0).to_numpy(), held.column(5).to_numpy().astype("i8"))
-            yield held.filter(pa.array(alike | held.column(4).to_numpy(zero_copy_only=False)))
+            yield compared(held, np.zeros(held.num_rows, bool))
 
-    schema = "gram long, doc_id long, first int, last int, crowded boolean, sides int"
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(sample, schema)
-    return rows.repartition("gram").sortWithinPartitions("gram").mapInArrow(shared, schema)
-
-
-def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Spans in order, with those that touch or overlap made one."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
+    schema = "gram long, doc_id long, first int, stop int, state tinyint"
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(sample, f"{schema}, sides int, digest long")
+    return rows.repartition("gram").sortWithinPartitions("gram", "doc_id", "first").mapInArrow(shared, schema)
 
 
 def bucketed_contexts(docs: DataFrame) -> DataFrame:
     """What is compared within each bucket (``gram``): ``doc_id``, the bytes from ``first`` to ``stop``,
     and those bytes as ``context``. A single window of a crowded gram has a hash for its context; a
     passage already known to repeat has none, and may be in any bucket."""
-    samples = repeated_samples(docs).groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last", "crowded")).alias("samples"))
+    samples = repeated_samples(docs).groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "stop", "state")).alias("samples"))
+    names = ["gram", "doc_id", "first", "stop", "context"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Documents come by id, so a context seen before repeats as a whole. It needs no comparison and
-        # goes without its bytes, to any bucket; a passage of very many documents stays a small bucket.
+        # Documents come by id, so a window seen before repeats.
         seen: set[bytes] = set()
         for batch in batches:
-            for doc_id, text, samples in zip(*batch.columns, strict=True):
+            for doc_id, text, samples in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
                 if not samples.is_valid:
                     continue
-                data, rows = (text.as_py() or "").encode(), []
-                for first, last, gram, crowded in sorted((r["first"], r["last"], r["gram"], r["crowded"]) for r in samples.as_py()):
-                    context = data[first : last + WINDOW]
-                    if len(context) < WINDOW:
-                        continue  # sampled from another row with this id
-                    known = context in seen
-                    seen.add(context)
-                    if crowded and not known:
-                        repeats = []
-                        for i in range(first, last + 1):
-                            window = xxhash.xxh3_128_digest(context[i - first : i - first + WINDOW])
+                data, rows, repeats = (text.as_py() or "").encode(), [], []
+                for first, stop, gram, state in sorted((r["first"], r["stop"], r["gram"], r["state"]) for r in samples.as_py()):
+                    if state == WHOLE:
+                        repeats.append((first, stop))
+                    elif stop > len(data):
+                        pass  # sampled from another row with this id
+                    elif state == PLAIN:
+                        rows.append((gram, doc_id, first, stop, data[first:stop]))
+                    else:
+                        for i in range(first, stop - WINDOW + 1):
+                            window = xxhash.xxh3_128_digest(data[i : i + WINDOW])
                             if window in seen:
                                 repeats.append((i, i + WINDOW))
                             else:
                                 seen.add(window)
-                                rows.append((int.from_bytes(window[:8], "little", signed=True), i, i + WINDOW, window[8:]))
-                        rows += [(hash((doc_id.as_py(), start)), start, end, None) for start, end in merged(repeats)]
-                        continue
-                    bucket = hash((doc_id.as_py(), first)) if known else gram
-                    rows.append((bucket, first, first + len(context), None if known else context))
+                                rows.append((int.from_bytes(window[:8], "little", signed=True), doc_id, i, i + WINDOW, window[8:]))
+                rows += [(hash((doc_id, start)), doc_id, start, end, None) for start, end in merged(repeats)]
                 if len(seen) > KNOWN:
                     seen.clear()
-                grams, firsts, stops, found = zip(*rows, strict=True) if rows else ((),) * 4
-                columns = [
-                    pa.array(grams, pa.int64()),
-                    pa.array([doc_id.as_py()] * len(rows), pa.int64()),
-                    pa.array(firsts, pa.int32()),
-                    pa.array(stops, pa.int32()),
-                    pa.array(found, pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["gram", "doc_id", "first", "stop", "context"])
+                columns = zip(*rows, strict=True) if rows else [()] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     # No filter and an outer join, so that this shuffle of the texts also serves when they are cut.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(samples, "doc_id", "left")
