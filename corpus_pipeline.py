@@ -7,24 +7,32 @@ next one the written table, so a stage never repeats the work before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatkit.llm import decontamination, language_id, near_duplicates, pii, sampled_pieces
 from heatkit.session import new_run_dir, state_path
 
 
-def _with_text(docs: DataFrame, text: str) -> DataFrame:
-    """Replaces ``text`` by another column, and ``n_chars`` by its length where there is one."""
-    lengths = {"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {}
-    return docs.withColumns({"text": F.col(text), **lengths})
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and all other columns as one, so that none of them can clash with a column that an
+    operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with ``changed`` ones replaced. A new text also gives a new ``n_chars``."""
+    if "text" in changed:
+        changed["n_chars"] = F.length(changed["text"]).cast("long")
+    own = {c: F.col("text") if c == "text" else F.col("document").getField(c) for c in docs.columns}
+    return rows.select(*[changed.get(c, own[c]).alias(c) for c in docs.columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that are far from every language of the labelled ones, or without a
     letter. A null ``lang`` is filled in."""
-    found = language_id.identify(docs, language_id.fit_languages(docs)).where(~F.col("lang_rejected"))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language_id.identify(_packed(docs), language_id.fit_languages(docs)).where(~F.col("lang_rejected"))
+    return _unpacked(found, docs, lang=F.coalesce("document.lang", "lang_pred"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,18 +44,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages of the ``benchmark`` table out of the texts; a document of nothing else goes."""
-    found = decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = decontamination.find_leaks(_packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
     cut = F.udf(decontamination.text_without_spans, "string")("text", "leak_spans")
     hit = F.size("leak_spans") > 0
     cleaned = found.withColumn("leak_text", F.when(hit, cut).otherwise(F.col("text")))
-    return _with_text(cleaned.where(~hit | (F.trim("leak_text") != "")), "leak_text").select(docs.columns)
+    return _unpacked(cleaned.where(~hit | (F.trim("leak_text") != "")), docs, text=F.col("leak_text"))
 
 
 def masked_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces personal data by its kind in angle brackets."""
-    found = pii.find_personal_data(docs)
+    found = pii.find_personal_data(_packed(docs))
     masked = found.withColumn("pii_text", F.when(F.size("pii") > 0, pii.masked(F.col("text"), F.col("pii"))).otherwise(F.col("text")))
-    return _with_text(masked, "pii_text").select(docs.columns)
+    return _unpacked(masked, docs, text=F.col("pii_text"))
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
