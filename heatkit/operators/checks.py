@@ -44,6 +44,13 @@ def require_empty(violations: DataFrame, what: str) -> None:
         raise DataCheckError(f"{what}: {[r.asDict() for r in sample]}")
 
 
+def require_equal_counts(found: DataFrame, expected: DataFrame, what: str) -> None:
+    """Raises ``DataCheckError`` if the tables differ in their number of rows."""
+    n, wanted = found.count(), expected.count()
+    if n != wanted:
+        raise DataCheckError(f"{what}: {n} rows, expected {wanted}")
+
+
 def fail_if(condition: Column, message: str) -> Column:
     """A predicate for ``where`` that keeps every row and raises once ``condition`` holds."""
     return F.when(condition, F.raise_error(F.lit(message))).isNull()

@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatkit.functions.scalars import MICROS_PER_SECOND, epoch_micros
-
+from heatkit.operators.checks import fail_on_repeats
+from heatkit.session import materialize
 
 #: Parts that a key's rows are dealt out over, and the length in seconds of the ranges dealt.
 PARTS, RANGE_SECONDS = 16, 600
+#: Code tables of up to so many bytes are sent to every task.
+BROADCAST_BYTES = 32 << 20
 
 
 def _part(t: str) -> Column:
@@ -65,11 +68,22 @@ def clip_to_cutoff(
 
 
 def attach_blocks(spine: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
-    """Left-joins per-key feature blocks, each unique on ``key``, onto a spine.
+    """Left-joins per-key feature blocks onto a spine. Raises while running if a block has two rows for
+    a key of the spine.
 
     Blocks made by ``groupBy(key)`` are hash-partitioned on the key already, so the chain of
-    joins reuses that partitioning instead of reshuffling at every step."""
-    out = spine
+    joins reuses that partitioning instead of reshuffling at every step, and so does the check."""
+    out = spine.withColumn("_spine_row", F.monotonically_increasing_id())
     for b in blocks:
         out = out.join(b, on=key, how="left")
-    return out
+    return fail_on_repeats(out, [key, "_spine_row"], "a block has two rows for one key").drop("_spine_row")
+
+
+def attach_codes(rows: DataFrame, codes: DataFrame, name: str) -> DataFrame:
+    """Left-joins ``codes`` (unique on ``name``) onto detail rows. The codes are computed and measured first.
+    Up to ``BROADCAST_BYTES`` they go to every task, so rows are not shuffled by a name that most of them may
+    share; a larger table is joined by an ordinary shuffle."""
+    codes = materialize(codes)
+    width = F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + 8 * len(codes.columns)
+    size = codes.agg(F.sum(width)).first()[0] or 0
+    return rows.join(F.broadcast(codes) if size <= BROADCAST_BYTES else codes, name, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from heatkit.functions.scalars import in_calendar_year
 from heatkit.operators.checks import fail_on_repeats
-from heatkit.operators.joins import attach_blocks
+from heatkit.operators.joins import attach_blocks, attach_codes
 from heatkit.plans import steel
 from heatkit.sources.tables import HeatSources
 
@@ -71,6 +71,6 @@ def cleaned_log(chronom: DataFrame, train_keys: DataFrame, vocab: DataFrame | No
     ``chronom`` itself."""
     log = dated_log(chronom).drop("row_label")
     vocab = (vocab if vocab is not None else operation_vocabulary_of(log, train_keys)).select("NOP", "NOP_le")
-    return log.join(vocab, "NOP", "left").select(
+    return attach_codes(log, vocab, "NOP").select(
         KEY, "NOP", "VR_NACH", "VR_KON", "O2", F.coalesce(F.col("NOP_le"), F.lit(-1)).cast("int").alias("NOP_le")
     )

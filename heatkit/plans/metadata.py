@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatkit.functions.scalars import recode_binary, recode_contains, recode_exact, seconds_between
+from heatkit.operators.joins import attach_codes
 from heatkit.plans import steel
 from heatkit.plans.common import KEY, blow_intervals, on_spine
 from heatkit.sources.tables import SCHEMAS, HeatSources
@@ -51,7 +52,7 @@ def grade_vocabulary_of(meta: DataFrame, train_keys: DataFrame) -> DataFrame:
 
 def coded_metadata(meta: DataFrame, vocab: DataFrame) -> DataFrame:
     """Metadata with casting route, lance type, lance head and grade turned into codes."""
-    joined = meta.join(vocab.select("plavka_NMZ", "code"), "plavka_NMZ", "left")
+    joined = attach_codes(meta, vocab.select("plavka_NMZ", "code"), "plavka_NMZ")
     return joined.select(
         KEY,
         recode_exact("plavka_NAPR_ZAD", steel.CASTING_ROUTE_CODES).alias("plavka_NAPR_ZAD"),
