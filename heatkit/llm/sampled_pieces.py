@@ -26,7 +26,7 @@ from heatkit.llm.storage import release_memory
 #: Under 1, weights are flatter and segmentations vary more.
 SHARPNESS = 1.0
 #: Characters of the texts whose words share one set of lattices.
-BATCH = 250_000
+BATCH = 500_000
 #: No piece crosses from one of these parts of a text to the next.
 PARTS = re.compile(r" *[^ \n]+|\n| +")
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
