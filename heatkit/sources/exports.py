@@ -42,7 +42,12 @@ def _typed(name: str, field: T.StructField, file: str) -> Column:
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One CSV file with a header (or a folder of such parts) with the declared columns and types of
     ``table``, but for row labels. Fails on a missing column, and while running on a value of another type."""
-    rows = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', inferSchema=False)
+    form = dict(header=True, quote='"', escape='"', inferSchema=False)
+    rows = spark.read.csv(path, multiLine=True, **form)
+    texts = {f.name for f in SCHEMAS[table].fields if isinstance(f.dataType, T.StringType)}
+    if set(rows.columns) <= set(SCHEMAS[table].fieldNames()) - texts:
+        # Only text can hold line breaks: without any, several tasks can share a file.
+        rows = spark.read.csv(path, **form)
     fields = [f for f in SCHEMAS[table].fields if f.name != ROW_LABELS.get(table)]
     missing = [f.name for f in fields if f.name not in rows.columns]
     if missing:
