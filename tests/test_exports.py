@@ -38,3 +38,15 @@ def test_missing_columns_fail(spark, tmp_path):
     (tmp_path / "scrap.csv").write_text("NPLV,VDL,NML\n510001,3,a\n")
     with pytest.raises(ValueError, match="VES"):
         exports.read_export(spark, str(tmp_path / "scrap.csv"), "lom")
+
+
+def test_files_without_texts_are_split(spark, tmp_path):
+    # made-up labels
+    (tmp_path / "target.csv").write_text("NPLV,TST,C\n" + "".join(f"{510000 + i},{1600 + i % 50},0.05\n" for i in range(4000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = exports.read_export(spark, str(tmp_path / "target.csv"), "heat_target")
+        assert rows.rdd.getNumPartitions() > 1 and rows.distinct().count() == 4000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
