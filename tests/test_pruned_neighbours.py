@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from heatkit.operators.pruned_neighbours import pruned_prior_neighbours
+from heatkit.operators.pruned_neighbours import Candidates, pruned_prior_neighbours
 
 
 def all_pairs(values, candidate, k, warm_up):
@@ -58,3 +58,18 @@ def test_equals_all_pairs(spark, caplog, kinds, most):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "ordinal long, candidate boolean, a double")
     assert pruned_prior_neighbours(empty, "ordinal", "candidate", ["a"]).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.1, 0.9])
+def test_only_wanted_pairs_are_summed(share):
+    # made-up rows with zeros, nulls and negative values
+    rng = np.random.default_rng(3)
+    q, c = [np.where(rng.random((n, 9)) < 0.2, 0.0, np.round(rng.normal(1, 3, (n, 9)), 1)) for n in (20, 30)]
+    q[3, 2] = c[4, 5] = np.nan
+    wanted = rng.random((20, 30)) < share
+    sums, infinite = Candidates(c).finite_sums(q, wanted), Candidates(c).infinite_terms(q)
+    for i in range(20):
+        for j in range(30):
+            terms = [(a, b) for a, b in zip(c[j], q[i]) if not (np.isnan(a) or np.isnan(b))]
+            assert infinite[i, j] == sum(a == 0 != b for a, b in terms)
+            assert sums[i, j] == (pytest.approx(sum(abs(a - b) / a for a, b in terms if a)) if wanted[i, j] else np.inf)
