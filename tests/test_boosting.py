@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from heatkit.operators.boosting import bin_edges
 from heatkit.operators.models import BoostSettings, fit_with_early_stopping
 
 
@@ -25,3 +26,11 @@ def test_many_trees_take_few_jobs(spark, tasks):
     assert len(fitted.curve) == 150 and fitted.curve[fitted.trees - 1] == min(fitted.curve) < fitted.curve[0]
     error = fitted.predict(rows.where(i % 5 == 4)).agg(F.avg(F.abs(F.col("prediction") - F.col("y")))).first()[0]
     assert error == pytest.approx(min(fitted.curve))
+
+
+def test_edges_of_many_inputs_take_one_aggregate(spark):
+    # made-up rows: input i holds 0 to i, so its edges are all of these
+    n = 12
+    rows = spark.range(600).select(F.array(*[(F.col("id") % (i + 1)).cast("double") for i in range(n)]).alias("x"))
+    edges = bin_edges(rows, F.col("x"), 64)
+    assert [e.tolist() for e in edges] == [[float(v) for v in range(i + 1)] for i in range(n)]
