@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatkit.operators.boosting import bin_edges, cells_of, first_histograms, histograms
-from heatkit.operators.models import BoostSettings, fit_with_early_stopping
+from heatkit.operators.models import BoostSettings, fit_fixed, fit_with_early_stopping, fit_with_refit
 
 
 def _jobs(spark) -> int:
@@ -45,3 +45,15 @@ def test_signs_of_all_rows_are_summed_from_the_rarer_one(above):
     count, total = histograms(cells, signs, at, at == 0, (1, 3, 4), False)
     for found in (first_histograms(cells, count, signs), histograms(cells, signs, at, at == 0, (1, 3, 4), True)):
         assert np.array_equal(found[0], count) and np.array_equal(found[1], total)
+
+
+def test_refit_alongside_equals_one_fit_after_the_other(spark):
+    # made-up rows: y follows a
+    i = F.col("id")
+    rows = spark.range(300).select("id", (i % 17).alias("a"), ((i % 17) * 2.0 + i * 13 % 5).alias("y"))
+    fit, holdout, settings = rows.where(i % 5 < 4), rows.where(i % 5 == 4), BoostSettings(max_trees=260, patience=10, learning_rate=0.1)
+    early, full = fit_with_refit(fit, holdout, rows, ["a"], "y", settings)
+    alone = fit_with_early_stopping(fit, holdout, ["a"], "y", settings)
+    after = fit_fixed(rows, ["a"], "y", alone.trees, settings)
+    assert early.curve == alone.curve and early.trees == alone.trees == full.trees == full.model.rounds
+    assert np.array_equal(full.model.value, after.model.value) and np.array_equal(full.model.feature, after.model.feature)
